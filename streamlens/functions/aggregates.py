@@ -33,6 +33,8 @@ def average_merge(accumulators: pd.Series) -> float:
 
 
 def register_average(spark: SparkSession) -> None:
+    from streamlens.session import ship_package
+    ship_package(spark)
     spark.udf.register("average_partial", average_partial)
     spark.udf.register("average_merge", average_merge)
 

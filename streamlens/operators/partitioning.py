@@ -34,6 +34,9 @@ def map_with_task_resources(df: DataFrame, fn: Callable[[pd.DataFrame, Any, int]
     ``teardown(resource)`` after its last one, also when the task fails.
     ``fn(batch, resource, task_index)`` returns the output batch.
     """
+    from streamlens.session import ship_package
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
         resource = setup(task) if setup else None

@@ -82,6 +82,8 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
     word with true count at least ``support * W`` is reported; none below
     ``(support - error) * W``; counts are low by at most ``error * W``.
     """
+    from streamlens.session import ship_package
+    ship_package(lines.sparkSession)
     words = tokens(lines, keep=()).select("word")
     local = words.mapInPandas(_local_heavy_words(error), "word string, cnt long")
     merged = local.groupBy("word").agg(F.sum("cnt").alias("approx_count"))

@@ -19,6 +19,7 @@ Options:
 ``as_of_column``  optional timestamp column; with ``as_of`` only rows at or
 ``as_of``         before that instant (ISO text) are visible, as when a log
                   is read part way through
+``start_after``   optional position; only rows after it are replayed
 ``schema``        the DDL schema of the rows (required)
 """
 
@@ -56,6 +57,7 @@ class TableReplayReader(DataSourceStreamReader):
         self.partition_col = options.get("partition")
         self.as_of_col = options.get("as_of_column")
         self.as_of = options.get("as_of")
+        self.start_after = options.get("start_after")
 
     def _cutoff(self):
         import pyarrow as pa
@@ -66,6 +68,8 @@ class TableReplayReader(DataSourceStreamReader):
                          else pd.Timestamp(self.as_of, tz="UTC"))
 
     def initialOffset(self) -> dict:
+        if self.start_after is not None and self.partition_col is None:
+            return {NO_PARTITION: int(self.start_after)}
         return {}
 
     def latestOffset(self) -> dict:
@@ -172,11 +176,19 @@ class TableReplay(DataSource):
 
 def register(spark) -> None:
     """Make ``format("table_replay")`` available in the session."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    # The source is planned in Python processes that do not see files added
+    # with addPyFile, so its classes travel by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TableReplay)
 
 
 def replay_stream(spark, path: str, schema: str, offset: str = "seq", partition: str | None = None,
-                  as_of_column: str | None = None, as_of: str | None = None):
+                  as_of_column: str | None = None, as_of: str | None = None,
+                  start_after: int | None = None):
     """A streaming DataFrame over the stored table at ``path``."""
     register(spark)
     reader = spark.readStream.format("table_replay").option("path", path).option("offset", offset).option(
@@ -185,4 +197,6 @@ def replay_stream(spark, path: str, schema: str, offset: str = "seq", partition:
         reader = reader.option("partition", partition)
     if as_of_column and as_of:
         reader = reader.option("as_of_column", as_of_column).option("as_of", as_of)
+    if start_after is not None:
+        reader = reader.option("start_after", str(start_after))
     return reader.schema(schema).load()
