@@ -88,8 +88,12 @@ def prepare(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Block, co-partition by ``(key, block)`` and drop copies of ``unique``.
 
     Rows equal in ``unique`` are exact copies, so removing them inside the
-    ``(key, block)`` partitioning costs no extra shuffle.
+    ``(key, block)`` partitioning costs no extra shuffle.  Rows with a null
+    key are left out: they have no key to be ordered within.  (The filter is
+    explicit so that the carry branches read the very same exchange.)
     """
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
     df, o = plan_blocks(df, keys, order, block_on, rows_per_block)
     if o.parts:
         df = df.repartition(*o.parts)
@@ -117,6 +121,15 @@ def _carry(windowed: DataFrame, o: Ordering, summary: dict[str, Column],
     return tails.select(*o.parts, *[fn(F.col(k)).alias(k + "_carry") for k, fn in combine.items()])
 
 
+def _join_carry(out: DataFrame, carry: DataFrame, o: Ordering) -> DataFrame:
+    """Left-join the carry on (key, block).
+
+    The big side is already hash-partitioned and sorted by (key, block) from
+    its window, so only the carry is shuffled for the join.
+    """
+    return out.join(carry, o.parts, "left")
+
+
 def with_previous(df: DataFrame, o: Ordering, cols: dict[str, str]) -> DataFrame:
     """Add, per output name, the source column's value on the key's previous row."""
     w = o.rows()
@@ -130,7 +143,7 @@ def with_previous(df: DataFrame, o: Ordering, cols: dict[str, str]) -> DataFrame
         {name: (lambda c, p=prior: F.last(c).over(p)) for name in cols},
     )
     first = _first_in_block(o)
-    out = out.withColumn("_first", first).join(carry, o.parts, "left")
+    out = _join_carry(out.withColumn("_first", first), carry, o)
     for name in cols:
         out = out.withColumn(name, F.when(F.col("_first"), F.col(name + "_carry")).otherwise(F.col(name)))
     return out.drop("_first", *[name + "_carry" for name in cols])
@@ -158,7 +171,7 @@ def with_running(df: DataFrame, o: Ordering, name: str, expr: Column, how: str =
     prior = o.earlier_blocks()
     whole = o.rows().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = _carry(df, o, {name: agg(expr).over(whole)}, {name: lambda c: agg(c).over(prior)})
-    out = out.join(carry, o.parts, "left")
+    out = _join_carry(out, carry, o)
     return out.withColumn(name, _FOLD[how](F.col(name), F.col(name + "_carry"))).drop(name + "_carry")
 
 
@@ -182,7 +195,7 @@ def with_last_values(df: DataFrame, o: Ordering, name: str, src: str, k: int) ->
         df, o, {name: tail},
         {name: lambda c: F.flatten(F.collect_list(c).over(prior))},
     )
-    out = out.join(carry, o.parts, "left").withColumn("_pos", F.row_number().over(o.rows()))
+    out = _join_carry(out, carry, o).withColumn("_pos", F.row_number().over(o.rows()))
     merged = F.concat(F.coalesce(F.col(name + "_carry"), F.array().cast(out.schema[name].dataType)),
                       F.col(name))
     size = F.size(merged)
