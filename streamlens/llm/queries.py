@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, language_id
+from streamlens.llm import byte_bpe, language_id, simhash
 from streamlens.llm.tables import documents
 
 
@@ -28,3 +28,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     net = language_id.train(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.predict(net).alias("r")) \
                .select("doc_id", "held_out", "r.*")
+
+
+def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document: four-word shingles, four bits."""
+    found = simhash.near_duplicates(documents(spark, base), shingle=4, limit=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
