@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, language_id, simhash
-from streamlens.llm.tables import documents
+from streamlens.llm import byte_bpe, decontaminate, language_id, simhash
+from streamlens.llm.tables import corpus_table, documents
 
 
 def hash_fold(key: str, folds: int) -> Column:
@@ -34,3 +34,16 @@ def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: four-word shingles, four bits."""
     found = simhash.near_duplicates(documents(spark, base), shingle=4, limit=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
+    """Each benchmark item found in a document, with the share of its words that follow in order."""
+    docs, benchmark = documents(spark, base).select("doc_id", "text"), corpus_table(spark, base, "benchmark")
+    found = None
+    for index in decontaminate.build_index(docs, benchmark):
+        items = decontaminate.leaked_items(index, benchmark.schema["item_id"].dataType.simpleString())
+        part = docs.select("doc_id", items.alias("items")).select("doc_id", F.inline("items"))
+        found = part if found is None else found.union(part)
+    if found is None:
+        return docs.limit(0).selectExpr("doc_id", "cast(null as bigint) item_id", "0D share", "0L word_offset")
+    return found
