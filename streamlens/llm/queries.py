@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, decontaminate, language_id, simhash
+from streamlens.llm import byte_bpe, decontaminate, language_id, secrets, simhash
 from streamlens.llm.tables import corpus_table, documents
 
 
@@ -47,3 +47,20 @@ def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
     if found is None:
         return docs.limit(0).selectExpr("doc_id", "cast(null as bigint) item_id", "0D share", "0L word_offset")
     return found
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: counts by kind, and each one's kind and place."""
+    found = secrets.find_secrets(documents(spark, base).select("doc_id", "text"))
+    kinds = [r.kind for r in secrets.RULES if r.base]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*names: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*names))
+
+    return found.select(
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
