@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, decontaminate, language_id, secrets, simhash
+from streamlens.llm import byte_bpe, decontaminate, language_id, secrets, simhash, url_filter
 from streamlens.llm.tables import corpus_table, documents
 
 
@@ -64,3 +64,8 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds],
         F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return url_filter.judge(corpus_table(spark, base, "pages").select("page_id", "url")).drop("url")
