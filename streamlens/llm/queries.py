@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, decontaminate, language_id, secrets, simhash, url_filter
+from streamlens.llm import byte_bpe, decontaminate, language_id, secrets, simhash, toxicity, url_filter
 from streamlens.llm.tables import corpus_table, documents
 
 
@@ -69,3 +69,13 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def judged_urls(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     return url_filter.judge(corpus_table(spark, base, "pages").select("page_id", "url")).drop("url")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document; a third of them is held out from training."""
+    docs = documents(spark, base).select("doc_id", "text")
+    held_out = hash_fold("doc_id", 3) == 1
+    labels = corpus_table(spark, base, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.train(docs.where(~held_out), labels)
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model).alias("score")) \
+               .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
