@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, decontaminate, language_id, secrets, simhash, toxicity, url_filter
+from streamlens.llm import byte_bpe, decontaminate, language_id, repeated_text, secrets, simhash, toxicity, url_filter
 from streamlens.llm.tables import corpus_table, documents
 
 
@@ -79,3 +79,9 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out), labels)
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model).alias("score")) \
                .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur elsewhere are gone."""
+    docs = documents(spark, base).select("doc_id", "text")
+    return repeated_text.without_repeats(docs, length=400, digest=True).drop("text")
