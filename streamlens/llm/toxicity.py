@@ -144,17 +144,21 @@ class Classifier:
 def fit_classifier(texts: list[set[bytes]], target: np.ndarray, most: int = 4000, steps: int = 400) -> Classifier:
     """Logistic regression on posterior labels over the ``most`` telling features."""
     total, bad = Counter(), Counter()
-    rows = []
     for own, t in zip(texts, target):
-        rows.append(Counter(f for w in own for f in features(w)))
-        total.update(rows[-1].keys())
+        held = {f for w in own for f in features(w)}
+        total.update(held)
         if t > 0.5:
-            bad.update(rows[-1].keys())
-    share = max(1, (target > 0.5).sum()) / len(texts)
+            bad.update(held)
+    share = max(1, (target > 0.5).sum()) / max(1, len(texts))
     gain = {f: abs(bad[f] - n * share) / np.sqrt(n * share * (1 - share) + 1) for f, n in total.items() if n >= 4}
-    chosen = sorted(gain, key=lambda f: (-gain[f], f))[:most]
+    # Below three standard deviations a feature mostly remembers single texts.
+    chosen = sorted((f for f, g in gain.items() if g >= 3), key=lambda f: (-gain[f], f))[:most]
+    del total, bad, gain
     place = {f: i for i, f in enumerate(chosen)}
-    entries = [(r, place[f], min(n, 3)) for r, own in enumerate(rows) for f, n in own.items() if f in place]
+    entries = []
+    for r, own in enumerate(texts):
+        counts = Counter(place[f] for w in own for f in features(w) if f in place)
+        entries += [(r, i, min(n, 3)) for i, n in counts.items()]
     if not entries:
         return Classifier({}, -5.0)
     row, column, value = (np.array(x) for x in zip(*entries))
@@ -164,7 +168,7 @@ def fit_classifier(texts: list[set[bytes]], target: np.ndarray, most: int = 4000
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - target) / len(texts)
         g = np.append(np.bincount(column, error[row] * value, len(w)) + 1e-5 * w, error.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        move = 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
+        move = 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
         w, bias = w - move[:-1], bias - move[-1]
     return Classifier({f: float(x) for f, x in zip(chosen, w) if abs(x) > 1e-3}, float(bias))
 
@@ -183,7 +187,7 @@ def vote_counts(docs: DataFrame, voters: Voters, text: str) -> tuple[np.ndarray,
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-          per_class: int = 3000) -> Classifier:
+          per_class: int = 2000) -> Classifier:
     """Learn from ``docs``, and from ``labels`` of about ``per_class`` texts of each class.
 
     Rows without label, and null or repeated labels, do no harm.  Without any
