@@ -13,8 +13,12 @@ HIGH, LOW = "high", "low"
 
 
 def once(df: DataFrame, unique: str = "seq") -> DataFrame:
-    """Keep one row per ``unique`` value; rows equal in it are exact copies."""
-    return df.dropDuplicates([unique])
+    """Keep one row per ``unique`` value; rows equal in it are exact copies.
+
+    Grouping by the id too changes no result, and lets Spark aggregate by hash
+    and push filters on the id down to the scan.
+    """
+    return df.dropDuplicates([unique, *({"id"} & set(df.columns) - {unique})])
 
 
 def has_temperature(col: str = "temperature") -> Column:
@@ -50,11 +54,9 @@ def labelled_lines(df: DataFrame, threshold: float = 30.0,
 
 def warnings(df: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Merge two differently shaped streams: high readings keep their temperature."""
-    high = df.where(is_high("temperature", threshold)).select(
-        "seq", "id", "temperature", F.lit("high temp warning").alias("status"))
-    low = df.where(~is_high("temperature", threshold)).select(
-        "seq", "id", F.lit("temp normal").alias("status"))
-    return high.unionByName(low, allowMissingColumns=True).select("seq", "id", "temperature", "status")
+    high = is_high("temperature", threshold)
+    return df.select("seq", "id", F.when(high, F.col("temperature")).alias("temperature"),
+                     F.when(high, "high temp warning").otherwise("temp normal").alias("status"))
 
 
 def event_time(seconds: str = "timestamp") -> Column:

@@ -20,15 +20,16 @@ def usable_event_readings(readings: DataFrame) -> DataFrame:
     return readings.where(has_temperature() & F.col("timestamp").isNotNull())
 
 
-def tumbling(readings: DataFrame, size: int, aggs: list[Column], key: str = "id") -> DataFrame:
+def tumbling(readings: DataFrame, size: int, aggs: list[Column], key: str = "id",
+             copies_count: bool = True) -> DataFrame:
     """Group usable readings by key and event-time window of ``size`` seconds.
 
     Adds ``window_start`` and ``window_end`` (UTC timestamps).  Copies are
-    removed inside the ``(key, window, seq)`` aggregation, then ``aggs`` are
-    applied per window; both steps aggregate map-side first.
+    removed by ``(key, window, seq)`` first, unless ``copies_count`` is false:
+    minima and maxima are the same with copies, and need one small shuffle only.
     """
     src = usable_event_readings(readings).withColumn("_ws", window_start_seconds("timestamp", size))
-    once = src.dropDuplicates([key, "_ws", "seq"])
+    once = src.dropDuplicates([key, "_ws", "seq"]) if copies_count else src
     out = once.groupBy(key, "_ws").agg(*aggs)
     return out.withColumn("window_start", F.timestamp_seconds("_ws")).withColumn(
         "window_end", F.timestamp_seconds(F.col("_ws") + F.lit(size))).drop("_ws")
@@ -39,12 +40,12 @@ def tumbling_max(readings: DataFrame, size: int = 15) -> DataFrame:
     out = tumbling(readings, size, [
         F.max("temperature").alias("max_temperature"),
         F.max_by("timestamp", "seq").alias("last_timestamp"),
-    ])
+    ], copies_count=False)
     return out.select("id", "window_start", "window_end", "max_temperature", "last_timestamp")
 
 
 def tumbling_min(readings: DataFrame, size: int = 15) -> DataFrame:
-    out = tumbling(readings, size, [F.min("temperature").alias("min_temperature")])
+    out = tumbling(readings, size, [F.min("temperature").alias("min_temperature")], copies_count=False)
     return out.select("id", "window_start", "window_end", "min_temperature")
 
 
@@ -67,9 +68,8 @@ def tumbling_stats(readings: DataFrame, size: int = 3600) -> DataFrame:
 
 def processing_time_tumbling_min(readings: DataFrame, size: str = "15 seconds") -> DataFrame:
     """Minimum per key and window of the arrival clock (microsecond precision)."""
-    src = readings.where(has_temperature()).select("seq", "id", "temperature", "arrived_at")
-    once = src.withColumn("_w", F.window("arrived_at", size)).dropDuplicates(["id", "_w", "seq"])
-    out = once.groupBy("id", "_w").agg(F.min("temperature").alias("min_temperature"))
+    src = readings.where(has_temperature()).select("id", "temperature", "arrived_at")
+    out = src.withColumn("_w", F.window("arrived_at", size)).groupBy("id", "_w").agg(F.min("temperature").alias("min_temperature"))
     return out.select("id", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                       "min_temperature")
 

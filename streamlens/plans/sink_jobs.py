@@ -37,7 +37,7 @@ def csv_table_export(spark: SparkSession, base: str, sensor: str = "sensor_1") -
 
 
 def latest_temp_keyvalue(spark: SparkSession, base: str) -> DataFrame:
-    return payloads.hash_entries(payloads.latest_per_key(readings(spark, base)))
+    return payloads.hash_entries(payloads.latest_per_key(readings(spark, base))).drop("seq")
 
 
 def reading_search_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _readings_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def _messages_stream(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
     return replay_stream(spark, tables.table_path(base, "sensor_messages"), tables.SENSOR_MESSAGES,
-                         offset="offset", partition="partition",
+                         offset="offset", partition="topic,partition",
                          as_of_column="timestamp" if as_of else None, as_of=as_of)
 
 

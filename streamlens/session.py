@@ -72,23 +72,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
+    """Send this package's functions to Python workers by value, so executors need no copy of it."""
+    import streamlens
+    from pyspark import cloudpickle
 
-    Needed by the stages that run Python on executors: pandas UDFs,
-    ``mapInPandas`` and the replay data source.  Done once per application.
-    """
-    import shutil
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "package")
-    archive = shutil.make_archive(os.path.join(target, "streamlens"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    cloudpickle.register_pickle_by_value(streamlens)

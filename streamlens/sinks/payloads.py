@@ -16,9 +16,9 @@ def latest_per_key(readings: DataFrame, key: str = "id", value: str = "temperatu
 
 
 def hash_entries(latest: DataFrame, hash_name: str = "sensor_temp") -> DataFrame:
-    """Key-value hash entries ``(hash, field, value)``, values as Java text."""
+    """Key-value hash entries ``(hash, field, value, seq)``, values as Java text."""
     return latest.select(F.lit(hash_name).alias("hash"), F.col("id").alias("field"),
-                         java_double_text("temperature").alias("value"))
+                         java_double_text("temperature").alias("value"), "seq")
 
 
 def search_documents(readings: DataFrame, index: str = "sensor") -> DataFrame:

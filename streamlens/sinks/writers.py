@@ -61,14 +61,18 @@ def write_documents(documents: DataFrame, send_bulk: Callable[[list[str]], None]
 
 def upsert_jdbc(latest: DataFrame, connect: Callable[[], Any], table: str = "sensor_temp",
                 statement: str | None = None, batch_size: int = 1000) -> None:
-    """Upsert ``(id, temperature)`` rows into ``table`` through a DB-API connection.
+    """Upsert ``(id, temperature, seq)`` rows into ``table`` through a DB-API connection.
+
+    The table keeps each value's ``seq``, and only a newer one replaces it, so
+    replaying an old batch changes nothing.
 
     The default statement is the standard ``INSERT … ON CONFLICT`` form
     (PostgreSQL, SQLite); pass ``statement`` for other dialects, e.g.
     ``INSERT … ON DUPLICATE KEY UPDATE`` for MySQL.
     """
-    sql = statement or (f"INSERT INTO {table} (id, temp) VALUES (?, ?) "
-                        f"ON CONFLICT (id) DO UPDATE SET temp = excluded.temp")
+    sql = statement or (f"INSERT INTO {table} (id, temp, seq) VALUES (?, ?, ?) "
+                        f"ON CONFLICT (id) DO UPDATE SET temp = excluded.temp, seq = excluded.seq "
+                        f"WHERE {table}.seq IS NULL OR {table}.seq < excluded.seq")
 
     def run(rows: Iterable) -> None:
         conn = connect()
@@ -76,7 +80,7 @@ def upsert_jdbc(latest: DataFrame, connect: Callable[[], Any], table: str = "sen
             cur = conn.cursor()
             batch = []
             for r in rows:
-                batch.append((r["id"], r["temperature"]))
+                batch.append((r["id"], r["temperature"], r["seq"]))
                 if len(batch) >= batch_size:
                     cur.executemany(sql, batch)
                     batch = []
@@ -85,7 +89,7 @@ def upsert_jdbc(latest: DataFrame, connect: Callable[[], Any], table: str = "sen
             conn.commit()
         finally:
             conn.close()
-    latest.select("id", "temperature").foreachPartition(run)
+    latest.select("id", "temperature", "seq").foreachPartition(run)
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None):

@@ -15,7 +15,7 @@ Options:
 
 ``path``          a Parquet file or a folder of Parquet files
 ``offset``        the ordering column (default ``seq``)
-``partition``     optional column whose values get separate offsets
+``partition``     optional columns, comma-separated, whose values get separate offsets
 ``as_of_column``  optional timestamp column; with ``as_of`` only rows at or
 ``as_of``         before that instant (ISO text) are visible, as when a log
                   is read part way through
@@ -54,7 +54,7 @@ class TableReplayReader(DataSourceStreamReader):
         self.schema = schema
         self.path = options["path"]
         self.offset_col = options.get("offset", "seq")
-        self.partition_col = options.get("partition")
+        self.partition_cols = options["partition"].split(",") if options.get("partition") else []
         self.as_of_col = options.get("as_of_column")
         self.as_of = options.get("as_of")
         self.start_after = options.get("start_after")
@@ -67,19 +67,26 @@ class TableReplayReader(DataSourceStreamReader):
         return pa.scalar(pd.Timestamp(self.as_of).tz_convert("UTC") if pd.Timestamp(self.as_of).tzinfo
                          else pd.Timestamp(self.as_of, tz="UTC"))
 
+    def _log(self, rows):
+        """Name of the log that each row's offset counts in: its partition columns, joined."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        return pc.binary_join_element_wise(*(pc.cast(rows.column(c), pa.string()) for c in self.partition_cols), "/")
+
     def initialOffset(self) -> dict:
-        if self.start_after is not None and self.partition_col is None:
+        if self.start_after is not None and not self.partition_cols:
             return {NO_PARTITION: int(self.start_after)}
         return {}
 
     def latestOffset(self) -> dict:
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
         latest: dict[str, int] = {}
         cutoff = self._cutoff()
         for f in _files(self.path):
-            pf = pq.ParquetFile(f)
-            if self.partition_col is None and cutoff is None:
+            pf = pq.ParquetFile(f, coerce_int96_timestamp_unit="us")
+            if not self.partition_cols and cutoff is None:
                 idx = pf.schema_arrow.get_field_index(self.offset_col)
                 for rg in range(pf.num_row_groups):
                     stats = pf.metadata.row_group(rg).column(idx).statistics
@@ -91,7 +98,7 @@ class TableReplayReader(DataSourceStreamReader):
                         if m is not None:
                             latest[NO_PARTITION] = max(latest.get(NO_PARTITION, m), m)
                 continue
-            cols = [self.offset_col] + ([self.partition_col] if self.partition_col else []) + (
+            cols = [self.offset_col] + self.partition_cols + (
                 [self.as_of_col] if cutoff is not None else [])
             for batch in pf.iter_batches(columns=cols):
                 t = batch
@@ -99,10 +106,9 @@ class TableReplayReader(DataSourceStreamReader):
                     t = t.filter(pc.less_equal(t.column(self.as_of_col), cutoff.cast(t.column(self.as_of_col).type)))
                 if t.num_rows == 0:
                     continue
-                if self.partition_col:
-                    grouped = t.to_pandas().groupby(self.partition_col)[self.offset_col].max()
-                    for p, m in grouped.items():
-                        key = str(p)
+                if self.partition_cols:
+                    grouped = pa.table({"log": self._log(t), "at": t.column(self.offset_col)}).group_by("log")
+                    for key, m in zip(*grouped.aggregate([("at", "max")]).select(["log", "at_max"]).to_pydict().values()):
                         latest[key] = max(latest.get(key, int(m)), int(m))
                 else:
                     m = pc.max(t.column(self.offset_col)).as_py()
@@ -117,7 +123,7 @@ class TableReplayReader(DataSourceStreamReader):
         hi = max(end.values())
         out = []
         for f in _files(self.path):
-            pf = pq.ParquetFile(f)
+            pf = pq.ParquetFile(f, coerce_int96_timestamp_unit="us")
             idx = pf.schema_arrow.get_field_index(self.offset_col)
             for rg in range(pf.num_row_groups):
                 stats = pf.metadata.row_group(rg).column(idx).statistics
@@ -131,14 +137,14 @@ class TableReplayReader(DataSourceStreamReader):
         import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
-        table = pq.ParquetFile(partition.file).read_row_group(partition.row_group)
+        table = pq.ParquetFile(partition.file, coerce_int96_timestamp_unit="us").read_row_group(partition.row_group)
         cutoff = self._cutoff()
         if cutoff is not None:
             table = table.filter(pc.less_equal(table.column(self.as_of_col),
                                                cutoff.cast(table.column(self.as_of_col).type)))
         offs = table.column(self.offset_col)
-        if self.partition_col:
-            parts = pc.cast(table.column(self.partition_col), pa.string())
+        if self.partition_cols:
+            parts = self._log(table)
             keep = None
             for key, hi in partition.end.items():
                 lo = partition.start.get(key)

@@ -10,8 +10,8 @@ way, one folder per batch, and read back from the previous batch.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,39 +27,41 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch outputs below ``root`` as one table (without the batch column)."""
     empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(root).select(*empty.columns)
-    except Exception:
-        return empty
+    found = read_existing(spark, root, schema)
+    return empty if found is None else found.select(*empty.columns)
 
 
 def read_state(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
     """The newest state written by a batch before ``batch_id``, or None."""
     for b in range(batch_id - 1, -1, -1):
-        path = batch_path(root, b)
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            continue
+        found = read_existing(spark, batch_path(root, b), schema)
+        if found is not None:
+            return found
     return None
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: float = 600) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; raise its error if it failed."""
+def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, however long it takes unless a limit is given.
+
+    Raises the query's error if it failed.
+    """
     finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+    if timeout_seconds is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     if query.exception():
         raise query.exception()
     return query
-
-
-def idempotent(fn: Callable[[DataFrame, int], DataFrame], out_root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``fn(batch, batch_id)`` to the batch's folder."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fn(batch, batch_id), out_root, batch_id)
-    return run

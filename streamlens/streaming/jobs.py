@@ -20,8 +20,6 @@ from streamlens.operators.readings import has_temperature
 from streamlens.sinks.payloads import csv_line
 from streamlens.streaming.batches import read_batches, read_state, run_to_end, write_batch
 
-READINGS_OUT = "seq bigint, id string, timestamp bigint, temperature double, arrived_at timestamp"
-
 
 def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
@@ -29,7 +27,7 @@ def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: boo
     return writer.start()
 
 
-def replay_readings(stream: DataFrame, out: str, checkpoint: str, timeout: float = 600) -> None:
+def replay_readings(stream: DataFrame, out: str, checkpoint: str, timeout: float | None = None) -> None:
     """Land the replayed readings, one row per seq, in ``out``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df.dropDuplicates(["seq"]), out, batch_id)
@@ -37,7 +35,7 @@ def replay_readings(stream: DataFrame, out: str, checkpoint: str, timeout: float
 
 
 def export_sensor(stream: DataFrame, out: str, checkpoint: str, sensor: str = "sensor_1",
-                  timeout: float = 600) -> None:
+                  timeout: float | None = None) -> None:
     """Append-only export of one sensor's ``(seq, id, temperature)`` to ``out``."""
     selected = stream.where(F.col("id") == sensor).select("seq", "id", "temperature")
 
@@ -47,7 +45,7 @@ def export_sensor(stream: DataFrame, out: str, checkpoint: str, sensor: str = "s
 
 
 def ingest_topic(stream: DataFrame, out: str, quarantine: str, checkpoint: str, topic: str = "sensor",
-                 timeout: float = 600, stop_after_batches: int | None = None) -> None:
+                 timeout: float | None = None, stop_after_batches: int | None = None) -> None:
     """Parse topic records into readings; bad records go to ``quarantine``.
 
     Both outputs are written per batch and replaced on a re-run, so a job
@@ -68,8 +66,8 @@ def ingest_topic(stream: DataFrame, out: str, quarantine: str, checkpoint: str,
         run_to_end(query, timeout)
         return
     import time
-    deadline = time.time() + timeout
-    while time.time() < deadline and query.isActive:
+    deadline = None if timeout is None else time.time() + timeout
+    while query.isActive and (deadline is None or time.time() < deadline):
         progress = query.lastProgress
         if progress is not None and progress["batchId"] + 1 >= stop_after_batches:
             break
@@ -78,7 +76,7 @@ def ingest_topic(stream: DataFrame, out: str, quarantine: str, checkpoint: str,
 
 
 def relay_rendered(stream: DataFrame, out: str, checkpoint: str, topic: str = "sensor",
-                   target: str = "sinktest", timeout: float = 600) -> None:
+                   target: str = "sinktest", timeout: float | None = None) -> None:
     """Topic-to-topic relay: parse, render as display text, publish to ``target``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         records = ingest.topic_records(df, topic).where("_p.ok")
@@ -89,7 +87,7 @@ def relay_rendered(stream: DataFrame, out: str, checkpoint: str, topic: str = "s
 
 
 def relay_csv_filter(stream: DataFrame, out: str, checkpoint: str, sensor: str = "sensor_1",
-                     topic: str = "sensor", target: str = "sinktest", timeout: float = 600) -> None:
+                     topic: str = "sensor", target: str = "sinktest", timeout: float | None = None) -> None:
     """Topic-to-topic table relay: keep one sensor, publish ``id,temperature`` CSV."""
     def batch(df: DataFrame, batch_id: int) -> None:
         records = ingest.topic_records(df, topic).where(F.col("_p.ok") & (F.col("_p.id") == sensor))
@@ -107,7 +105,7 @@ WINDOW_OUT = ("id string, window_start timestamp, window_end timestamp, max_temp
 
 
 def event_time_windows(stream: DataFrame, work: str, checkpoint: str, size: int = 15, delay: int = 1,
-                       timeout: float = 600) -> str:
+                       timeout: float | None = None) -> str:
     """Per-key ``size``-second windows of max temperature, late readings dropped.
 
     The watermark before each reading is the largest earlier event time
@@ -158,7 +156,8 @@ def event_time_windows(stream: DataFrame, work: str, checkpoint: str, size: int
     last = query.lastProgress["batchId"] if query.lastProgress else -1
     remaining = read_state(spark, state_root, last + 1, WINDOW_STATE)
     if remaining is not None:
-        write_batch(_window_rows(remaining, size), os.path.join(work, "flushed"), last + 1)
+        # These windows are still open for a later run, which therefore replaces them.
+        write_batch(_window_rows(remaining, size), os.path.join(work, "flushed"), 0)
     return work
 
 
@@ -176,7 +175,7 @@ def read_event_time_windows(spark, work: str) -> DataFrame:
 COUNT_STATE = "word string, count bigint"
 
 
-def running_word_counts(stream: DataFrame, work: str, checkpoint: str, timeout: float = 600) -> str:
+def running_word_counts(stream: DataFrame, work: str, checkpoint: str, timeout: float | None = None) -> str:
     """Streaming running word count: per occurrence, that word's count so far.
 
     Per batch, occurrences are numbered per word in ``(line_id, pos)`` order

@@ -45,7 +45,7 @@ def readings_frame(spark):
 def test_hash_writer_keeps_latest_and_survives_replay(spark, tmp_path):
     path = str(tmp_path / "hash.db")
     latest = payloads.latest_per_key(readings_frame(spark))
-    entries = payloads.hash_entries(latest).join(latest.select("id", "seq"), F.col("field") == F.col("id")).drop("id")
+    entries = payloads.hash_entries(latest)
     writers.write_hash(entries, SqliteHash(path))
     older = entries.withColumn("value", F.lit("0.0")).withColumn("seq", F.col("seq") - 10)
     writers.write_hash(older, SqliteHash(path))
@@ -57,12 +57,13 @@ def test_hash_writer_keeps_latest_and_survives_replay(spark, tmp_path):
 def test_jdbc_upsert(spark, tmp_path):
     path = str(tmp_path / "target.db")
     conn = sqlite3.connect(path)
-    conn.execute("CREATE TABLE sensor_temp (id TEXT PRIMARY KEY, temp REAL)")
-    conn.executemany("INSERT INTO sensor_temp VALUES (?, ?)", [("a", 0.0), ("z", None)])
+    conn.execute("CREATE TABLE sensor_temp (id TEXT PRIMARY KEY, temp REAL, seq INTEGER)")
+    conn.executemany("INSERT INTO sensor_temp (id, temp) VALUES (?, ?)", [("a", 0.0), ("z", None)])
     conn.commit()
     latest = payloads.latest_per_key(readings_frame(spark))
-    for _ in range(2):
-        writers.upsert_jdbc(latest, lambda: sqlite3.connect(path, timeout=30))
+    older = latest.selectExpr("id", "-1D AS temperature", "seq - 10 AS seq")
+    for batch in (latest, latest, older):
+        writers.upsert_jdbc(batch, lambda: sqlite3.connect(path, timeout=30))
     got = dict(conn.execute("SELECT id, temp FROM sensor_temp").fetchall())
     assert got == {"a": 30.0, "b": 2.0, "z": None}
 

@@ -4,12 +4,13 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.operators import watermark
 from streamlens.plans import ingest_jobs, stream_jobs
 from streamlens.sources.replay import replay_stream
-from streamlens.sources.tables import READINGS, readings
+from streamlens.sources.tables import READINGS, SENSOR_MESSAGES, readings
 from streamlens.streaming import jobs
 from streamlens.streaming.batches import read_batches
 from tests.conftest import _close, _key, _norm, data_dir
@@ -69,3 +70,38 @@ def test_append_only_export(spark):
     got = stream_jobs.append_only_stream_export(spark, base)
     want = readings(spark, base).where(F.col("id") == "sensor_1").select("seq", "id", "temperature").distinct()
     assert rows(got) == rows(want)
+
+
+def test_event_time_windows_are_written_once_across_a_restart(spark, tmp_path):
+    base = data_dir("sf0.001")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    land = land_in_two_parts(os.path.join(base, "readings.parquet"), landing)
+    for part in (0, 1):
+        land(part)
+        jobs.event_time_windows(replay_stream(spark, landing, READINGS), work, os.path.join(work, "ckpt"))
+    got, want = rows(jobs.read_event_time_windows(spark, work)), rows(watermark.on_time_window_max(readings(spark, base)))
+    assert len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
+
+
+def test_offsets_count_per_topic(spark, tmp_path):
+    # Made-up records: the first run sees only the other topic, whose offsets are the same numbers.
+    def land(topic, n):
+        spark.range(n).selectExpr(
+            "cast(null as binary) key", "cast(concat('s', id, ',', id, ',1.5') as binary) value", f"'{topic}' topic",
+            "0 partition", "id offset", "timestamp'2026-03-02' timestamp", "0 timestampType",
+        ).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+
+    out, bad, ckpt = (str(tmp_path / p) for p in ("out", "bad", "ckpt"))
+    for topic, n in (("sensor_debug", 5), ("sensor", 8)):
+        land(topic, n)
+        stream = replay_stream(spark, str(tmp_path / "log"), SENSOR_MESSAGES, offset="offset", partition="topic,partition")
+        jobs.ingest_topic(stream, out, bad, ckpt)
+    assert sorted(r.offset for r in read_batches(spark, out, stream_jobs.TOPIC_READINGS).collect()) == list(range(8))
+
+
+def test_only_a_missing_folder_counts_as_empty(spark, tmp_path):
+    assert read_batches(spark, str(tmp_path / "none"), "a int").count() == 0
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part.parquet").write_text("not a table")  # deliberately corrupted
+    with pytest.raises(Exception):
+        read_batches(spark, str(tmp_path / "bad"), "a int").count()
