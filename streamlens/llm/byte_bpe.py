@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.tables import text_blocks
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -175,21 +177,8 @@ def _udf(df: DataFrame, path: str, result: str, shape) -> object:
     return run
 
 
-def _blocks(texts: pa.Array, size: int = 1_000_000) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``size`` characters; nulls become empty."""
-    block, held = [], 0
-    for text in texts:
-        block.append(text.as_py() or "")
-        held += len(block[-1])
-        if held >= size:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
-
-
 def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
-    ids = [i for block in _blocks(texts) for i in bpe.encode(block)]
+    ids = [i for block in text_blocks(texts) for i in bpe.encode(block)]
     return pa.StructArray.from_arrays(
         [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
          pa.array(map(bpe.decode, ids), pa.binary())], ["n_tokens", "ids", "decoded"])
@@ -197,7 +186,7 @@ def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
 
 def _digested(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
     counts, of_ids, of_text = [], [], []
-    for block in _blocks(texts):
+    for block in text_blocks(texts):
         for ids in bpe.encode(block):
             counts.append(len(ids) // 4)
             of_ids.append(hashlib.sha256(ids).hexdigest())

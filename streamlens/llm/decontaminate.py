@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.tables import text_blocks
+
 _SPACES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -56,19 +58,6 @@ def numbered(texts: list[str], vocabulary: dict[bytes, int]) -> tuple[np.ndarray
     return ids, starts
 
 
-def blocks(texts: pa.Array, size: int = 1_000_000) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``size`` characters; nulls become empty."""
-    block, held = [], 0
-    for text in texts:
-        block.append(text.as_py() or "")
-        held += len(block[-1])
-        if held >= size:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
-
-
 def sketch(docs: DataFrame, text: str, vocabulary: dict[bytes, int], width: int, rank: int, seed: int) -> np.ndarray:
     """One row for each word: passages that hold it, then its row of (T'T) x a random matrix.
 
@@ -82,7 +71,7 @@ def sketch(docs: DataFrame, text: str, vocabulary: dict[bytes, int], width: int,
         test = np.random.default_rng(seed).normal(size=(size, rank)).astype(np.float32)
         total = np.zeros((size, rank + 1))
         for batch in batches:
-            for texts in blocks(batch.column(0)):
+            for texts in text_blocks(batch.column(0)):
                 ids, starts = numbered(texts, vocabulary)
                 lengths = np.diff(starts)
                 passages = np.concatenate([[0], np.cumsum(-(-lengths // width))])
@@ -243,7 +232,7 @@ def leaked_items(index: LatentIndex, item_type: str, text: str = "text") -> Colu
         shape = None
         for texts in batches:
             rows = [[{"item_id": index.names[i], "share": s, "word_offset": o} for i, s, o in found]
-                    for block in blocks(texts) for found in leaks(index, block)]
+                    for block in text_blocks(texts) for found in leaks(index, block)]
             shape = shape or pa.list_(pa.struct([("item_id", pa.array(index.names[:1]).type), ("share", pa.float64()),
                                                  ("word_offset", pa.int64())]))
             yield pa.array(rows, shape)
