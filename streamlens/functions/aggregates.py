@@ -3,8 +3,8 @@
 Python grouped aggregates in Spark have no merge step, so the aggregate is
 registered as two functions: ``average_partial`` folds values into a
 ``[sum, count]`` accumulator and ``average_merge`` merges accumulators and
-returns the mean.  The partial step runs per (key, arrival block), so no
-Python worker receives more than one block of a key's values.
+returns the mean.  The partial step runs on slices of a key, one for each
+shuffle partition, so no Python worker receives all values of a hot key.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from streamlens.operators import ordered
-
 
 @pandas_udf("array<double>")
 def average_partial(values: pd.Series) -> list:
@@ -40,20 +38,16 @@ def register_average(spark: SparkSession) -> None:
 
 
 def average_by_key(spark: SparkSession, df: DataFrame, key: str = "id", value: str = "temperature",
-                   rows_per_block: int | None = None, use_sql: bool = True) -> DataFrame:
+                   use_sql: bool = True) -> DataFrame:
     """Mean of ``value`` per ``key`` through the registered aggregate."""
     register_average(spark)
-    blocked, o = ordered.plan_blocks(df.select("seq", key, value), [key], ["seq"],
-                                     rows_per_block=rows_per_block)
-    part = ordered.BLOCK if o.blocked else None
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.select(key, value, F.pmod(F.hash("seq"), F.lit(slices)).alias("_slice"))
     if use_sql:
-        blocked.createOrReplaceTempView("_average_input")
-        group = f"{key}, {part}" if part else key
         return spark.sql(f"""
             SELECT {key}, average_merge(acc) AS avg_temp
-            FROM (SELECT {key}, average_partial({value}) AS acc FROM _average_input GROUP BY {group})
+            FROM (SELECT {key}, average_partial({value}) AS acc FROM {{sliced}} GROUP BY {key}, _slice)
             GROUP BY {key}
-        """)
-    group_cols = [key, part] if part else [key]
-    partial = blocked.groupBy(*group_cols).agg(average_partial(F.col(value)).alias("acc"))
+        """, sliced=sliced)
+    partial = sliced.groupBy(key, "_slice").agg(average_partial(F.col(value)).alias("acc"))
     return partial.groupBy(key).agg(average_merge(F.col("acc")).alias("avg_temp"))

@@ -13,10 +13,10 @@ from streamlens.operators.readings import has_temperature
 SMALLEST_POSITIVE_DOUBLE = 4.9e-324
 
 
-def jump_alerts(readings: DataFrame, threshold: float = 10.0, rows_per_block: int | None = None) -> DataFrame:
+def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocks: int | None = None) -> DataFrame:
     """Readings that differ from the key's previous reading by more than ``threshold``."""
     src = readings.where(has_temperature()).select("seq", "id", "temperature")
-    df, o = ordered.prepare(src, ["id"], ["seq"], rows_per_block=rows_per_block)
+    df, o = ordered.prepare(src, ["id"], ["seq"], blocks=blocks)
     df = ordered.with_previous(df, o, {"prev_temperature": "temperature"})
     return df.where(F.abs(F.col("temperature") - F.col("prev_temperature")) > threshold).select(
         "seq", "id", "prev_temperature", "temperature")
@@ -24,7 +24,7 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0, rows_per_block: in
 
 def rising_alerts(readings: DataFrame, clock: str, order: list[str], block_on: str,
                   interval: int, initial_last: float = SMALLEST_POSITIVE_DOUBLE,
-                  rows_per_block: int | None = None) -> DataFrame:
+                  blocks: int | None = None) -> DataFrame:
     """Alert when a key's value rises and then does not fall for ``interval``.
 
     ``clock`` is a bigint column in the unit of ``interval`` that never
@@ -42,20 +42,17 @@ def rising_alerts(readings: DataFrame, clock: str, order: list[str], block_on: s
     """
     src = readings.where(has_temperature()).select("seq", "id", "temperature", clock, *[
         c for c in order if c not in ("seq", clock)])
-    df, o = ordered.prepare(src, ["id"], order, block_on=block_on, rows_per_block=rows_per_block)
+    df, o = ordered.prepare(src, ["id"], order, block_on=block_on, blocks=blocks)
     df = ordered.with_previous(df, o, {"_prev": "temperature"})
     prev = F.coalesce(F.col("_prev"), F.lit(initial_last))
     df = df.withColumn("_rise", F.col("temperature") > prev).withColumn("_fall", F.col("temperature") < prev)
     df = ordered.with_running(df, o, "_run", F.col("_fall").cast("long"), "sum")
 
-    rises = df.where("_rise").select(
-        "id", "_run", F.struct(F.col(clock).alias("c"), F.col("seq").alias("s")).alias("_r"),
-        F.lit(None).cast("long").alias("_end"))
-    ends = df.where("_fall").select(
-        "id", (F.col("_run") - 1).alias("_run"),
-        F.lit(None).cast("struct<c:bigint,s:bigint>").alias("_r"), F.col(clock).alias("_end"))
-    runs = rises.unionByName(ends).groupBy("id", "_run").agg(
-        F.array_sort(F.collect_list("_r")).alias("_rises"), F.min("_end").alias("_end"))
+    # A fall closes the run before its own.
+    runs = df.where("_rise or _fall").groupBy("id", (F.col("_run") - F.col("_fall").cast("long")).alias("_run")).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_rise"), F.struct(F.col(clock).alias("c"), F.col("seq").alias("s"))))
+                     ).alias("_rises"),
+        F.min(F.when(F.col("_fall"), F.col(clock))).alias("_end"))
 
     empty = F.array().cast("array<struct<c:bigint,s:bigint>>")
     start = F.struct(empty.alias("arms"), F.lit(None).cast("long").alias("deadline"))
@@ -76,21 +73,21 @@ def rising_alerts(readings: DataFrame, clock: str, order: list[str], block_on: s
 
 
 def rising_alerts_processing_time(readings: DataFrame, interval_seconds: int = 10,
-                                  rows_per_block: int | None = None) -> DataFrame:
+                                  blocks: int | None = None) -> DataFrame:
     """Rising alerts on the arrival clock (microseconds), in arrival order."""
     src = readings.withColumn("_clock", F.unix_micros("arrived_at"))
     out = rising_alerts(src, "_clock", ["seq"], "seq", interval_seconds * 1_000_000,
-                        rows_per_block=rows_per_block)
+                        blocks=blocks)
     return out.select("arm_seq", "id", F.timestamp_micros("armed_clock").alias("armed_at"),
                       F.timestamp_micros("fired_clock").alias("fired_at"))
 
 
 def rising_alerts_event_time(readings: DataFrame, interval_seconds: int = 10,
-                             rows_per_block: int | None = None) -> DataFrame:
+                             blocks: int | None = None) -> DataFrame:
     """Rising alerts on event time (seconds), ordered by timestamp then seq."""
     src = readings.where(F.col("timestamp").isNotNull())
     out = rising_alerts(src, "timestamp", ["timestamp", "seq"], "timestamp", interval_seconds,
-                        rows_per_block=rows_per_block)
+                        blocks=blocks)
     return out.select("arm_seq", "id", F.timestamp_seconds("armed_clock").alias("armed_at"),
                       F.timestamp_seconds("fired_clock").alias("fired_at"))
 

@@ -5,54 +5,41 @@ rows) is naturally a window over ``partitionBy(key).orderBy(order)``.  That
 sends every row of a key to one task, which breaks down when a single key
 holds a large share of the data.
 
-Here the ordering axis is cut into *blocks* of bounded size.  Windows run
-per ``(key, block)``; each block is summarised by its last row; the
-summaries, one row per key and block, are combined over the earlier blocks
-of the same key (a small window); and the combined *carry* is joined back
-and folded into the in-block values.  The big input is shuffled once, by
-``(key, block)``: the carry join reuses that partitioning and ordering.
-
-When the whole input fits in one block, no block column is added and the
-operators reduce to the plain windows.
+Here quantiles of the ordering axis cut it into *blocks* of about equal row
+counts, one for each shuffle partition.  Windows run per ``(key, block)``;
+each block is summarised by its last row; the summaries, one row per key and
+block, are combined over the earlier blocks of the same key (a small window);
+and the combined *carry* is joined back and folded into the in-block values.
+The big input is shuffled once, by ``(key, block)``: the carry join reuses
+that partitioning and ordering.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Rows per block.  A block bounds the rows of one key that a single task
-# handles; at 4 M rows a task stays well inside executor memory.
-DEFAULT_ROWS_PER_BLOCK = 4_000_000
-
 BLOCK = "_blk"
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """How rows are ordered within a key, and whether blocks are in use."""
+    """How rows are ordered within a key."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    blocked: bool
 
     @property
     def parts(self) -> list[str]:
-        return [*self.keys, BLOCK] if self.blocked else list(self.keys)
+        return [*self.keys, BLOCK]
 
     def rows(self) -> WindowSpec:
-        """Window over the rows of one key (and block), in order."""
-        order = [F.col(c) for c in self.order]
-        if self.parts:
-            return Window.partitionBy(*self.parts).orderBy(*order)
-        return Window.orderBy(*order)
-
-    def running(self) -> WindowSpec:
-        return self.rows().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        """Window over the rows of one key and block, in order."""
+        return Window.partitionBy(*self.parts).orderBy(*self.order)
 
     def earlier_blocks(self, n: int | None = None) -> WindowSpec:
         """Window over the block summaries of one key, excluding the current block."""
@@ -61,45 +48,40 @@ class Ordering:
         return spec.rowsBetween(start, -1)
 
 
-def plan_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                block_on: str | None = None,
-                rows_per_block: int | None = None) -> tuple[DataFrame, Ordering]:
-    """Add the block column to ``df``.
+def with_blocks(df: DataFrame, axis: str, blocks: int | None = None) -> DataFrame:
+    """Add the block column: ranges of the numeric column ``axis`` with about equal row counts.
 
-    ``block_on`` is a numeric column that never decreases along ``order``
-    (by default the first ordering column).  Block width is chosen from the
-    column's range and the row count so that a block holds about
-    ``rows_per_block`` rows; only three numbers reach the driver.
+    There are as many ``blocks`` as shuffle partitions unless stated.  Only
+    their edges reach the driver.  Rows equal in ``axis`` share a block; nulls
+    go to the first one, as they come first in order.
     """
-    rows_per_block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
-    axis = block_on or order[0]
-    lo, hi, n = df.agg(F.min(axis), F.max(axis), F.count(F.lit(1))).first()
-    if lo is None or n <= rows_per_block or lo == hi:
-        return df, Ordering(tuple(keys), tuple(order), False)
-    n_blocks = math.ceil(n / rows_per_block)
-    width = (int(hi) - int(lo)) // n_blocks + 1
-    blk = F.floor((F.col(axis) - F.lit(int(lo))) / F.lit(width)).cast("long")
-    return df.withColumn(BLOCK, blk), Ordering(tuple(keys), tuple(order), True)
+    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / blocks for i in range(1, blocks)]
+    edges = sorted(set(df.approxQuantile(axis, shares, 0.1 / blocks))) if shares else []
+    if not edges:
+        return df.withColumn(BLOCK, F.lit(0))
+    cut = Bucketizer(splits=[-float("inf"), *edges, float("inf")], inputCol="_axis", outputCol=BLOCK)
+    placed = cut.transform(df.withColumn("_axis", F.coalesce(F.col(axis).cast("double"), F.lit(-float("inf")))))
+    return placed.withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_axis")
 
 
 def prepare(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-            block_on: str | None = None, rows_per_block: int | None = None,
+            block_on: str | None = None, blocks: int | None = None,
             unique: str | None = "seq") -> tuple[DataFrame, Ordering]:
     """Block, co-partition by ``(key, block)`` and drop copies of ``unique``.
 
-    Rows equal in ``unique`` are exact copies, so removing them inside the
-    ``(key, block)`` partitioning costs no extra shuffle.  Rows with a null
-    key are left out: they have no key to be ordered within.  (The filter is
-    explicit so that the carry branches read the very same exchange.)
+    ``block_on`` is a numeric column that never decreases along ``order`` (by
+    default the first ordering column).  Rows equal in ``unique`` are exact
+    copies, so removing them inside the ``(key, block)`` partitioning costs no
+    extra shuffle.  Rows with a null key are left out: they have no key to be
+    ordered within.  (The filter is explicit so that the carry branches read
+    the very same exchange.)
     """
     for k in keys:
         df = df.where(F.col(k).isNotNull())
-    df, o = plan_blocks(df, keys, order, block_on, rows_per_block)
-    if o.parts:
-        df = df.repartition(*o.parts)
-    if unique:
-        df = df.dropDuplicates([*o.parts, unique])
-    return df, o
+    o = Ordering(tuple(keys), tuple(order))
+    df = with_blocks(df, block_on or order[0], blocks).repartition(*o.parts)
+    return (df.dropDuplicates([*o.parts, unique]) if unique else df), o
 
 
 def _first_in_block(o: Ordering) -> Column:
@@ -134,8 +116,6 @@ def with_previous(df: DataFrame, o: Ordering, cols: dict[str, str]) -> DataFrame
     """Add, per output name, the source column's value on the key's previous row."""
     w = o.rows()
     out = df.select("*", *[F.lag(src).over(w).alias(name) for name, src in cols.items()])
-    if not o.blocked:
-        return out
     prior = o.earlier_blocks(1)
     carry = _carry(
         df, o,
@@ -166,8 +146,6 @@ def with_running(df: DataFrame, o: Ordering, name: str, expr: Column, how: str =
     agg = _RUNNING[how]
     end = Window.currentRow if inclusive else -1
     out = df.withColumn(name, agg(expr).over(o.rows().rowsBetween(Window.unboundedPreceding, end)))
-    if not o.blocked:
-        return out
     prior = o.earlier_blocks()
     whole = o.rows().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = _carry(df, o, {name: agg(expr).over(whole)}, {name: lambda c: agg(c).over(prior)})
@@ -187,8 +165,6 @@ def with_last_values(df: DataFrame, o: Ordering, name: str, src: str, k: int) ->
     """
     frame = o.rows().rowsBetween(-k, -1)
     out = df.withColumn(name, F.collect_list(src).over(frame))
-    if not o.blocked:
-        return out
     tail = F.collect_list(src).over(o.rows().rowsBetween(-(k - 1), 0))
     prior = o.earlier_blocks(k)
     carry = _carry(

@@ -13,26 +13,26 @@ from streamlens.operators import ordered
 from streamlens.operators.readings import has_temperature
 
 
-def keyed_running_count(readings: DataFrame, key: str = "id", rows_per_block: int | None = None) -> DataFrame:
+def keyed_running_count(readings: DataFrame, key: str = "id", blocks: int | None = None) -> DataFrame:
     """``n`` = number of the key's readings with ``seq`` at most this one."""
-    df, o = ordered.prepare(readings.select("seq", key), [key], ["seq"], rows_per_block=rows_per_block)
+    df, o = ordered.prepare(readings.select("seq", key), [key], ["seq"], blocks=blocks)
     return ordered.with_row_number(df, o, "n").select("seq", key, "n")
 
 
-def global_running_count(readings: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def global_running_count(readings: DataFrame, blocks: int | None = None) -> DataFrame:
     """``n`` = number of readings of any key with ``seq`` at most this one."""
-    df, o = ordered.prepare(readings.select("seq"), [], ["seq"], rows_per_block=rows_per_block)
+    df, o = ordered.prepare(readings.select("seq"), [], ["seq"], blocks=blocks)
     return ordered.with_row_number(df, o, "n").select("seq", "n")
 
 
-def rolling_max_reading(readings: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def rolling_max_reading(readings: DataFrame, blocks: int | None = None) -> DataFrame:
     """Per reading, the key's reading with the highest temperature so far.
 
     Ties go to the earlier reading: the running maximum is taken over
     ``(temperature, -seq)``.
     """
     src = readings.where(has_temperature()).select("seq", "id", "timestamp", "temperature")
-    df, o = ordered.prepare(src, ["id"], ["seq"], rows_per_block=rows_per_block)
+    df, o = ordered.prepare(src, ["id"], ["seq"], blocks=blocks)
     best = F.struct(F.col("temperature").alias("t"), (-F.col("seq")).alias("neg_seq"),
                     F.col("timestamp").alias("ts"))
     df = ordered.with_running(df, o, "_best", best, "max")
@@ -44,21 +44,21 @@ def rolling_max_reading(readings: DataFrame, rows_per_block: int | None = None)
     )
 
 
-def rolling_max_latest_time(readings: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def rolling_max_latest_time(readings: DataFrame, blocks: int | None = None) -> DataFrame:
     """Per reading, its own timestamp with the key's maximum temperature so far."""
     src = readings.where(has_temperature()).select("seq", "id", "timestamp", "temperature")
-    df, o = ordered.prepare(src, ["id"], ["seq"], rows_per_block=rows_per_block)
+    df, o = ordered.prepare(src, ["id"], ["seq"], blocks=blocks)
     df = ordered.with_running(df, o, "max_temperature", F.col("temperature"), "max")
     return df.select("seq", "id", "timestamp", "max_temperature")
 
 
-def retract_changelog_counts(readings: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def retract_changelog_counts(readings: DataFrame, blocks: int | None = None) -> DataFrame:
     """The per-key count as add and withdraw messages, one step per reading.
 
     The first reading of a key adds count 1; each later one withdraws the
     previous count and adds the new one.
     """
-    counts = keyed_running_count(readings, rows_per_block=rows_per_block)
+    counts = keyed_running_count(readings, blocks=blocks)
     msgs = F.when(
         F.col("n") == 1,
         F.array(F.struct(F.lit(True).alias("is_add"), F.col("n").alias("cnt"))),

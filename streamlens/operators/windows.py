@@ -75,7 +75,7 @@ def processing_time_tumbling_min(readings: DataFrame, size: str = "15 seconds")
 
 
 def sessions(readings: DataFrame, clock: str, order: list[str], block_on: str, gap: int,
-             rows_per_block: int | None = None) -> DataFrame:
+             blocks: int | None = None) -> DataFrame:
     """Per key, sessions of ``clock`` (bigint) separated by more than ``gap``.
 
     Readings exactly ``gap`` apart share a session; a session ends at its
@@ -87,7 +87,7 @@ def sessions(readings: DataFrame, clock: str, order: list[str], block_on: str, g
     """
     src = readings.where(has_temperature()).select("seq", "id", "temperature", clock, *[
         c for c in order if c not in ("seq", clock)])
-    df, o = ordered.prepare(src, ["id"], order, block_on=block_on, rows_per_block=rows_per_block)
+    df, o = ordered.prepare(src, ["id"], order, block_on=block_on, blocks=blocks)
     df = ordered.with_previous(df, o, {"_prev_clock": clock})
     starts = F.col("_prev_clock").isNull() | (F.col(clock) - F.col("_prev_clock") > gap)
     df = ordered.with_running(df, o, "_session", F.when(starts, F.col(clock)), "max")
@@ -99,26 +99,26 @@ def sessions(readings: DataFrame, clock: str, order: list[str], block_on: str, g
 
 
 def processing_time_sessions(readings: DataFrame, gap_seconds: int = 60,
-                             rows_per_block: int | None = None) -> DataFrame:
+                             blocks: int | None = None) -> DataFrame:
     src = readings.withColumn("_clock", F.unix_micros("arrived_at"))
-    out = sessions(src, "_clock", ["_clock", "seq"], "seq", gap_seconds * 1_000_000, rows_per_block)
+    out = sessions(src, "_clock", ["_clock", "seq"], "seq", gap_seconds * 1_000_000, blocks)
     return out.select("id", F.timestamp_micros("start_clock").alias("session_start"),
                       F.timestamp_micros("end_clock").alias("session_end"), "cnt", "min_temperature")
 
 
 def event_time_sessions(readings: DataFrame, gap_seconds: int = 60,
-                        rows_per_block: int | None = None) -> DataFrame:
+                        blocks: int | None = None) -> DataFrame:
     src = readings.where(F.col("timestamp").isNotNull())
-    out = sessions(src, "timestamp", ["timestamp", "seq"], "timestamp", gap_seconds, rows_per_block)
+    out = sessions(src, "timestamp", ["timestamp", "seq"], "timestamp", gap_seconds, blocks)
     return out.select("id", F.timestamp_seconds("start_clock").alias("session_start"),
                       F.timestamp_seconds("end_clock").alias("session_end"), "cnt", "min_temperature")
 
 
 def count_window_min(readings: DataFrame, size: int = 10, slide: int = 2,
-                     rows_per_block: int | None = None) -> DataFrame:
+                     blocks: int | None = None) -> DataFrame:
     """At every ``slide``-th reading of a key, the minimum of its last ``size``."""
     src = readings.where(has_temperature()).select("seq", "id", "temperature")
-    df, o = ordered.prepare(src, ["id"], ["seq"], rows_per_block=rows_per_block)
+    df, o = ordered.prepare(src, ["id"], ["seq"], blocks=blocks)
     df = ordered.with_row_number(df, o, "n")
     df = ordered.with_last_values(df, o, "_before", "temperature", size - 1)
     df = df.where(F.col("n") % slide == 0)
@@ -127,14 +127,14 @@ def count_window_min(readings: DataFrame, size: int = 10, slide: int = 2,
 
 
 def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
-                        rows_per_block: int | None = None) -> DataFrame:
+                        blocks: int | None = None) -> DataFrame:
     """Per reading: count and mean over it and up to ``preceding`` earlier rows.
 
     Rows of a key are in event-time order, ties by seq.
     """
     src = usable_event_readings(readings).select("seq", "id", "timestamp", "temperature")
     df, o = ordered.prepare(src, ["id"], ["timestamp", "seq"], block_on="timestamp",
-                            rows_per_block=rows_per_block)
+                            blocks=blocks)
     df = ordered.with_last_values(df, o, "_before", "temperature", preceding)
     total = F.aggregate("_before", F.lit(0.0), lambda a, x: a + x) + F.col("temperature")
     cnt = (F.size("_before") + 1).cast("long")

@@ -32,7 +32,7 @@ def word_count(lines: DataFrame) -> DataFrame:
     return tokens(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(lines: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def running_word_count(lines: DataFrame, blocks: int | None = None) -> DataFrame:
     """Per occurrence, the number of occurrences of that word so far.
 
     Occurrences are ordered by ``(line_id, pos)``; common words are split
@@ -40,7 +40,7 @@ def running_word_count(lines: DataFrame, rows_per_block: int | None = None) -> D
     """
     toks = tokens(lines)
     df, o = ordered.prepare(toks, ["word"], ["line_id", "pos"], block_on="line_id",
-                            rows_per_block=rows_per_block, unique=None)
+                            blocks=blocks, unique=None)
     return ordered.with_row_number(df, o, "count").select("line_id", "pos", "word", "count")
 
 

@@ -120,7 +120,7 @@ def event_time_windows(stream: DataFrame, work: str, checkpoint: str, size: int
     def batch(df: DataFrame, batch_id: int) -> None:
         prev_max_df = read_state(spark, max_root, batch_id, MAX_STATE)
         prev_max = prev_max_df.first()[0] if prev_max_df is not None else None
-        readings = df.select("seq", "id", "timestamp", "temperature")
+        readings = df.select("seq", "id", "timestamp", "temperature").persist()
         flagged = watermark.late_flags(readings, size, delay)
         if prev_max is not None:
             wm = F.greatest(F.col("_wm"), F.lit(prev_max - delay))
@@ -135,7 +135,7 @@ def event_time_windows(stream: DataFrame, work: str, checkpoint: str, size: int
         merged = merged.groupBy("id", "_we").agg(
             F.max("max_temperature").alias("max_temperature"), F.max("last_seq").alias("last_seq"),
             F.max_by("last_timestamp", "last_seq").alias("last_timestamp")).persist()
-        batch_max = df.where(F.col("timestamp").isNotNull()).agg(F.max("timestamp")).first()[0]
+        batch_max = readings.agg(F.max("timestamp")).first()[0]
         seen = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(seen) if seen else None
         try:
@@ -150,6 +150,7 @@ def event_time_windows(stream: DataFrame, work: str, checkpoint: str, size: int
                 os.path.join(max_root, f"batch_id={batch_id}"))
         finally:
             merged.unpersist()
+            readings.unpersist()
 
     query = _start(stream, batch, checkpoint, "event_time_windows")
     run_to_end(query, timeout)

@@ -1,33 +1,33 @@
-"""Splitting keys into arrival blocks gives the same rows as one window per key.
+"""Splitting keys into blocks gives the same rows as one window per key.
 
 Runs each order-dependent operator on the odd-rows tables (nulls, copies,
-repeated keys) with blocks of 2,000 rows, so hot keys span many blocks,
-and compares with the unsplit plan.
+repeated keys) with many blocks, so hot keys span them, and with one.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
-from streamlens.operators import alerts, running, watermark, windows, words
+from streamlens.operators import alerts, ordered, running, watermark, windows, words
 from streamlens.sources.tables import readings, text_lines
 from tests.conftest import _close, _key, _norm, data_dir
 
-SMALL = 2_000
+MANY = 25
 OPERATORS = {
-    "keyed_running_count": lambda r, b: running.keyed_running_count(r, rows_per_block=b),
-    "global_running_count": lambda r, b: running.global_running_count(r, rows_per_block=b),
-    "rolling_max_reading": lambda r, b: running.rolling_max_reading(r, rows_per_block=b),
-    "rolling_max_latest_time": lambda r, b: running.rolling_max_latest_time(r, rows_per_block=b),
-    "retract_changelog_counts": lambda r, b: running.retract_changelog_counts(r, rows_per_block=b),
-    "jump_alerts": lambda r, b: alerts.jump_alerts(r, 10.0, rows_per_block=b),
-    "rising_processing_time": lambda r, b: alerts.rising_alerts_processing_time(r, 10, rows_per_block=b),
-    "rising_event_time": lambda r, b: alerts.rising_alerts_event_time(r, 10, rows_per_block=b),
-    "sessions_processing_time": lambda r, b: windows.processing_time_sessions(r, 60, rows_per_block=b),
-    "sessions_event_time": lambda r, b: windows.event_time_sessions(r, 60, rows_per_block=b),
-    "count_window_min": lambda r, b: windows.count_window_min(r, 10, 2, rows_per_block=b),
-    "over_rows_count_avg": lambda r, b: windows.over_rows_count_avg(r, 2, rows_per_block=b),
-    "watermarks": lambda r, b: watermark.watermarks(r, 1, rows_per_block=b),
-    "late_readings": lambda r, b: watermark.late_readings(r, 15, 1, rows_per_block=b),
-    "on_time_window_max": lambda r, b: watermark.on_time_window_max(r, 15, 1, rows_per_block=b),
+    "keyed_running_count": lambda r, b: running.keyed_running_count(r, blocks=b),
+    "global_running_count": lambda r, b: running.global_running_count(r, blocks=b),
+    "rolling_max_reading": lambda r, b: running.rolling_max_reading(r, blocks=b),
+    "rolling_max_latest_time": lambda r, b: running.rolling_max_latest_time(r, blocks=b),
+    "retract_changelog_counts": lambda r, b: running.retract_changelog_counts(r, blocks=b),
+    "jump_alerts": lambda r, b: alerts.jump_alerts(r, 10.0, blocks=b),
+    "rising_processing_time": lambda r, b: alerts.rising_alerts_processing_time(r, 10, blocks=b),
+    "rising_event_time": lambda r, b: alerts.rising_alerts_event_time(r, 10, blocks=b),
+    "sessions_processing_time": lambda r, b: windows.processing_time_sessions(r, 60, blocks=b),
+    "sessions_event_time": lambda r, b: windows.event_time_sessions(r, 60, blocks=b),
+    "count_window_min": lambda r, b: windows.count_window_min(r, 10, 2, blocks=b),
+    "over_rows_count_avg": lambda r, b: windows.over_rows_count_avg(r, 2, blocks=b),
+    "watermarks": lambda r, b: watermark.watermarks(r, 1, blocks=b),
+    "late_readings": lambda r, b: watermark.late_readings(r, 15, 1, blocks=b),
+    "on_time_window_max": lambda r, b: watermark.on_time_window_max(r, 15, 1, blocks=b),
 }
 
 
@@ -38,13 +38,26 @@ def rows(df):
 @pytest.mark.parametrize("name", sorted(OPERATORS))
 def test_blocked_equals_unblocked(spark, name):
     src = readings(spark, data_dir("odd"))
-    whole = rows(OPERATORS[name](src, None))
-    split = rows(OPERATORS[name](src, SMALL))
+    whole = rows(OPERATORS[name](src, 1))
+    split = rows(OPERATORS[name](src, MANY))
     assert len(whole) == len(split) and all(_close(a, b) for a, b in zip(whole, split))
 
 
 def test_running_word_count_blocked(spark):
     lines = text_lines(spark, data_dir("odd"))
-    whole = rows(words.running_word_count(lines))
-    split = rows(words.running_word_count(lines, rows_per_block=SMALL))
+    whole = rows(words.running_word_count(lines, blocks=1))
+    split = rows(words.running_word_count(lines, blocks=MANY))
     assert whole == split
+
+
+def test_one_far_timestamp_leaves_blocks_balanced(spark):
+    # Made up: one reading whose clock counted milliseconds instead of seconds.
+    src = spark.range(10_000).select(F.when(F.col("id") == 7, 1_700_000_000_000).otherwise(
+        F.lit(1_700_000_000) + F.col("id")).alias("timestamp"))
+    sizes = [r["count"] for r in ordered.with_blocks(src, "timestamp", 10).groupBy(ordered.BLOCK).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1_500
+
+
+def test_blocks_of_an_empty_table(spark):
+    src = readings(spark, data_dir("odd")).limit(0)
+    assert running.keyed_running_count(src).count() == 0

@@ -21,3 +21,11 @@ def test_sensor_filter_reaches_the_scan(spark):
 
 def test_copies_are_removed_by_hash(spark):
     assert "SortAggregate" not in plan(sensor_jobs.dedupe_readings(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", ["global_running_count", "event_time_watermark", "late_readings_dropped"])
+def test_values_over_all_readings_gather_block_summaries_only(spark, job):
+    text = plan(getattr(sensor_jobs, job)(spark, data_dir("sf0.001")))
+    gathered = [part.split("Exchange")[0] for part in text.split("Exchange SinglePartition")[1:]]
+    # Only the last row of each block has no row after it.
+    assert gathered and all("Filter isnull(_we" in part for part in gathered)
