@@ -141,9 +141,16 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = 400) -> D
     anchors = stored(keyed.mapInArrow(find, "k1 bigint, k2 bigint, place array<bigint>, gram array<bigint>"), "anchors")
     flat = anchors.select("k1", "k2", F.inline(F.arrays_zip("place", "gram")))
     # Copies of one text have the same anchors at the same places and count as one.
-    repeated = flat.groupBy("gram").agg(F.min("k1").alias("a"), F.max("k1").alias("b"), F.min("place").alias("p"),
-                                        F.max("place").alias("q")).where("a <> b or p <> q").select("gram")
-    wanted = flat.join(repeated, "gram").groupBy("k1", "k2").agg(F.collect_set("place").alias("places"))
+    repeated = stored(flat.groupBy("gram").agg(
+        F.min("k1").alias("a"), F.max("k1").alias("b"), F.min("place").alias("p"), F.max("place").alias("q"),
+        F.count("*").alias("n")).where("a <> b or p <> q").select("gram", "n"), "repeated")
+    # Fewer than a thousand anchors can each have over a thousandth of all places.  Every task
+    # gets these, so that their places stay where they are.
+    total = anchors.agg(F.sum(F.size("gram"))).first()[0] or 0
+    common = F.broadcast(repeated.where(F.col("n") > total / 1000).select("gram"))
+    places = flat.join(common, "gram", "left_semi").unionByName(
+        flat.join(common, "gram", "left_anti").join(repeated, "gram", "left_semi"))
+    wanted = places.groupBy("k1", "k2").agg(F.collect_set("place").alias("places"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
