@@ -114,6 +114,18 @@ def kept(data: bytes, starts: list[int], ends: list[int]) -> tuple[bytes, int, i
     return b"".join(out), removed, runs
 
 
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join with a stored table that has each key once and, in ``n``, how many rows have it.
+
+    Fewer than a thousand keys can each have over a thousandth of all rows.  Every task
+    gets these, so that their rows stay where they are.
+    """
+    often = F.col("n") > rows.count() / 1000
+    common = table.where(often)
+    rest = rows.join(F.broadcast(common.select(keys)), keys, "left_anti")
+    return rows.join(F.broadcast(common), keys).unionByName(rest.join(table.where(~often), keys))
+
+
 def repeated_ranges(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
     """Byte ranges of every distinct text covered by strings of ``length`` bytes that start elsewhere too.
 
@@ -144,13 +156,7 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = 400) -> D
     repeated = stored(flat.groupBy("gram").agg(
         F.min("k1").alias("a"), F.max("k1").alias("b"), F.min("place").alias("p"), F.max("place").alias("q"),
         F.count("*").alias("n")).where("a <> b or p <> q").select("gram", "n"), "repeated")
-    # Fewer than a thousand anchors can each have over a thousandth of all places.  Every task
-    # gets these, so that their places stay where they are.
-    total = anchors.agg(F.sum(F.size("gram"))).first()[0] or 0
-    common = F.broadcast(repeated.where(F.col("n") > total / 1000).select("gram"))
-    places = flat.join(common, "gram", "left_semi").unionByName(
-        flat.join(common, "gram", "left_anti").join(repeated, "gram", "left_semi"))
-    wanted = places.groupBy("k1", "k2").agg(F.collect_set("place").alias("places"))
+    wanted = join_counted(flat, repeated, ["gram"]).groupBy("k1", "k2").agg(F.collect_set("place").alias("places"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -173,13 +179,11 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = 400) -> D
         return out
 
     def solved(table: pa.Table) -> pa.RecordBatch:
-        place = table["place"].to_numpy()
         least, most = matches(table["gram"].to_numpy(), padded(table["left"].to_pylist(), True),
                               padded(table["right"].to_pylist(), False), anchor, length)
-        hit = most >= 0
-        return pa.RecordBatch.from_arrays([pa.array(table["k1"].to_numpy()[hit]), pa.array(table["k2"].to_numpy()[hit]),
-                                           pa.array(place[hit] - most[hit]), pa.array(place[hit] - least[hit] + length)],
-                                          ["k1", "k2", "start", "end"])
+        hit = (most >= 0) & (table["copy"].to_numpy() == 0)
+        return pa.RecordBatch.from_arrays([*(pa.array(table[c].to_numpy()[hit]) for c in ("gram", "context", "n")),
+                                           pa.array(least[hit]), pa.array(most[hit])], ["gram", "context", "n", "least", "most"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -196,8 +200,16 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = 400) -> D
 
     around = keyed.dropDuplicates(["k1", "k2"]).join(wanted, ["k1", "k2"]).select("k1", "k2", "text", "places") \
                   .mapInArrow(surroundings, "k1 bigint, k2 bigint, place bigint, gram bigint, left binary, right binary")
-    found = around.repartition("gram").sortWithinPartitions("gram") \
-                  .mapInArrow(compare, "k1 bigint, k2 bigint, start bigint, end bigint")
+    context = F.xxhash64("left", "right").alias("context")
+    around = stored(around.select("*", context), "around")
+    # Places with equal surroundings are compared as one, which stands twice to match itself.
+    twice = F.explode(F.when(F.col("n") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("copy")
+    compared = around.groupBy("gram", "left", "right").agg(F.count("*").alias("n")).repartition("gram") \
+                     .select("gram", context, "n", "left", "right", twice).sortWithinPartitions("gram") \
+                     .mapInArrow(compare, "gram bigint, context bigint, n bigint, least bigint, most bigint")
+    places = around.select("k1", "k2", "place", "gram", "context")
+    found = join_counted(places, stored(compared, "compared"), ["gram", "context"]).select(
+        "k1", "k2", (F.col("place") - F.col("most")).alias("start"), (F.col("place") - F.col("least") + length).alias("end"))
     copies = keyed.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).cast("bigint").alias("end")) \
                   .where("n > 1").select("k1", "k2", F.lit(0).cast("bigint").alias("start"), "end")
     return found.union(copies)
