@@ -198,7 +198,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     share = F.when(F.col("label") == 1, min(1.0, per_class / counts.get(1, 1))).otherwise(min(1.0, per_class / counts.get(0, 1)))
     picked = known.where(F.pmod(F.xxhash64(F.col(key), F.lit(23)), F.lit(1_000_000)) < share * 1_000_000)
     own, label = [], []
-    for t, y in docs.select(key, text).join(picked, key).orderBy(F.xxhash64(text)).select(text, "label").toLocalIterator():
+    # About two times ``per_class`` keys at any size, so every task can have them and no text moves.
+    for t, y in docs.select(key, text).join(F.broadcast(picked), key).orderBy(F.xxhash64(text)).select(text, "label").toLocalIterator():
         own.append((t or "", set(words(t or ""))))
         label.append(y == 1)
     sets, label = [s for _, s in own], np.array(label, bool)
