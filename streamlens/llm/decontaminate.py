@@ -2,9 +2,11 @@
 
 Texts are cut into passages of a few words.  A randomised singular value
 decomposition of the TF-IDF matrix of all passages, whose sums Spark gathers in
-one pass, gives a small latent space.  Passages close to a piece of an item by
+one pass, gives a small latent space.  Passages close to any piece of an item by
 cosine there are candidates.  A candidate counts when enough of the item's words
 follow in the same order (longest common subsequence), its answer included.
+Places that hold too few of an item's words to pass that last test are not
+compared with its pieces.
 
 Only words of the items have columns in the matrix: the others have weight zero
 in every query.
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.tables import text_blocks
 
+#: Words counted together when places for an item are looked for.
+GROUP = 8
 _SPACES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -37,13 +41,10 @@ class LatentIndex:
 
     names: list
     vocabulary: dict[bytes, int]
-    weights: np.ndarray  # inverse document frequency of each vocabulary word
     terms: np.ndarray  # latent vector of each vocabulary word, times its weight
     items: list[np.ndarray]  # word numbers
-    pieces: np.ndarray  # unit latent vectors of the items' pieces
-    piece_item: np.ndarray
-    piece_at: np.ndarray
-    width: int  # words in a passage
+    widths: list[int]  # words in a passage compared with each item
+    pieces: list[np.ndarray]  # unit latent vectors of each item's pieces, one from every word on
     cosine: float
     share: float
 
@@ -121,6 +122,12 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def passages(latent: np.ndarray, width: int) -> np.ndarray:
+    """Unit latent vectors of the passages of ``width`` words that start at each word, from the words' own vectors."""
+    total = np.concatenate([np.zeros((1, latent.shape[1])), np.cumsum(latent, axis=0, dtype=float)])
+    return unit(total[width:] - total[:-width]).astype(np.float32)
+
+
 def build_index(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                 item_text: str = "text", rank: int = 48, width: int = 16, cosine: float = 0.8,
                 share: float = 0.7, block: int = 2000) -> Iterator[LatentIndex]:
@@ -135,17 +142,10 @@ def build_index(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         vocabulary = {w: i for i, w in enumerate(sorted(set().union(*own)))}
         items = [np.array([vocabulary[w] for w in x], np.int32) for x in own]
         span = max(4, min(width, min(map(len, items))) // 4 * 4)
-        weights, terms = latent_terms(sketch(docs, text, vocabulary, span, rank, seed=17), rank, seed=17)
-        at = [(i, k) for i, x in enumerate(items) for k in range(0, max(1, len(x) - span + 1), span // 8 or 1)]
-        # The heaviest pieces of an item say most about it; the check reads the whole item anyway.
-        mass = [weights[items[i][k:k + span]].sum() for i, k in at]
-        heaviest = [0.0] * len(items)
-        for (i, _), m in zip(at, mass):
-            heaviest[i] = max(heaviest[i], m)
-        at = [(i, k) for (i, k), m in zip(at, mass) if m >= 0.9 * heaviest[i]]
-        pieces = unit(np.stack([terms[items[i][k:k + span]].sum(axis=0) for i, k in at]))
-        return LatentIndex(list(names), vocabulary, weights, terms, items, pieces, np.array([i for i, _ in at]),
-                           np.array([k for _, k in at]), span, cosine, share)
+        _, terms = latent_terms(sketch(docs, text, vocabulary, span, rank, seed=17), rank, seed=17)
+        widths = [min(span, len(x)) for x in items]
+        pieces = [passages(terms[x], w) for x, w in zip(items, widths)]
+        return LatentIndex(list(names), vocabulary, terms, items, widths, pieces, cosine, share)
 
     for name, t in benchmark.select(item, item_text).toLocalIterator():
         if t and words(t):
@@ -171,53 +171,77 @@ def common_length(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def slack(index: LatentIndex, i: int) -> int:
+    """Words before and after an item's place that the check of their order reads too."""
+    return index.widths[i] // 4 + 1 + len(index.items[i]) // 6
+
+
+def possible_places(index: LatentIndex, ids: np.ndarray, slab: int = 256, rows: int = 1024) -> Iterator[tuple[int, int, int]]:
+    """Item, start and end of every stretch of words that may pass the check of their order.
+
+    The words in order are at most the words in common, so no stretch left out could pass.
+    """
+    order = sorted(range(len(index.items)), key=lambda i: len(index.items[i]))
+    ids = np.append(ids, np.full(-len(ids) % GROUP, -1, np.int32))
+    for k in range(0, len(order), slab):
+        own = order[k:k + slab]
+        holds = np.zeros((len(index.vocabulary) + 1, len(own)), np.uint8)  # the last row is for word -1
+        for j, i in enumerate(own):
+            holds[index.items[i], j] = 1
+        least = np.array([np.ceil(index.share * len(index.items[i]) - 1e-9) for i in own], np.int32)
+        # Words are counted by groups; a stretch may start anywhere in the first.
+        groups = np.array([-(-(len(index.items[i]) + 2 * slack(index, i) + GROUP - 1) // GROUP) for i in own])
+        spans = [(int(w), *np.searchsorted(groups, [w, w + 1])) for w in np.unique(groups)]
+        block = max(rows, int(groups[-1]))
+        for at in range(0, len(ids) // GROUP, block):
+            held = np.take(holds, ids[GROUP * at:GROUP * (at + block + int(groups[-1]))], axis=0, mode="wrap")
+            held = np.ascontiguousarray((sum(held[j::GROUP] for j in range(GROUP))).T)
+            common = np.zeros((len(own), block + int(groups[-1]) + 1), np.int32)
+            size = held.shape[1] + 1
+            np.cumsum(held, axis=1, dtype=np.int32, out=common[:, 1:size])
+            common[:, size:] = common[:, size - 1:size]
+            for w, first, last in spans:
+                enough = common[first:last, w:w + block] - common[first:last, :block] >= least[first:last, None]
+                if not enough.any():
+                    continue
+                item, row = np.nonzero(enough)
+                new = np.flatnonzero((np.diff(row, prepend=-2) != 1) | (np.diff(item, prepend=-1) != 0))
+                for a, b in zip(new.tolist(), np.append(new[1:], len(row)).tolist()):
+                    yield own[first + item[a]], GROUP * int(at + row[a]), GROUP * int(at + row[b - 1] + w)
+
+
 def leaks(index: LatentIndex, texts: list[str]) -> list[list[tuple[int, float, int]]]:
     """For each text its leaked items: number, share of the item's words found in order, and word offset."""
     found: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
     ids, starts = numbered(texts, index.vocabulary)
-    step, span = index.width // 4, index.width
-    mass = np.concatenate([[0], np.cumsum(np.append(index.weights, 0)[ids])])
-    least = min(index.weights[index.items[i][k:k + span]].sum() for i, k in zip(index.piece_item, index.piece_at))
-    lengths = np.diff(starts)
-    counts = np.where(lengths > 0, np.maximum(0, -(-(lengths - span) // step)) + 1, 0)
-    doc = np.repeat(np.arange(len(texts)), counts)
-    at = starts[doc] + step * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
-    end = np.minimum(at + span, starts[doc + 1])
-    # A passage whose words weigh much less than the lightest piece is close to none.
-    near = mass[end] - mass[at] >= (1 + index.share) / 2 * least
-    doc, at, end = doc[near], at[near], end[near]
     terms = np.vstack([index.terms, np.zeros(index.terms.shape[1], np.float32)])  # the last row is for word -1
-    padded = np.append(ids, np.full(span, -1, np.int32))
-    holds = np.zeros((len(index.items), len(terms)), np.uint8)
-    for i, item in enumerate(index.items):
-        holds[i, item] = 1
-    sizes = np.array([len(x) for x in index.items])
+    counts = [np.unique(x, return_counts=True) for x in index.items]
     seen = set()
-    for k in range(0, len(at), 8192):
-        place = at[k:k + 8192, None] + np.arange(span)
-        own = np.where(place < end[k:k + 8192, None], padded[place], -1)
-        latent = np.zeros((len(own), terms.shape[1]), np.float32)
-        for j in range(span):
-            latent += np.take(terms, own[:, j], axis=0, mode="wrap")
-        row, piece = np.nonzero(unit(latent) @ index.pieces.T >= index.cosine)
-        # Count common words before looking at their order.
-        item = index.piece_item[piece]
-        common = sum(holds[item, own[row, j]] for j in range(span)) if len(row) else np.zeros(0)
-        enough = common >= 0.8 * index.share * np.minimum(span, sizes[item])
-        for row, piece in zip(row[enough].tolist(), piece[enough].tolist()):
-            d, i = int(doc[k + row]), int(index.piece_item[piece])
-            start = int(at[k + row]) - int(index.piece_at[piece])
-            if (d, i, start // step) in seen:
+    for i, low, high in possible_places(index, ids):
+        item, width, around = index.items[i], index.widths[i], slack(index, i)
+        for d in range(int(np.searchsorted(starts, low, "right")) - 1, len(texts)):
+            if starts[d] >= high:
+                break
+            at, end = max(low, int(starts[d])), min(high, int(starts[d + 1]))
+            ordered = np.sort(ids[at:end])
+            held = np.searchsorted(ordered, counts[i][0], "right") - np.searchsorted(ordered, counts[i][0])
+            # Repeats count at most as often as the item has them.
+            if np.minimum(held, counts[i][1]).sum() < index.share * len(item) - 1e-9:
                 continue
-            seen.add((d, i, start // step))
-            item = index.items[i]
-            slack = step + len(item) // 6
-            part = ids[max(int(starts[d]), start - slack):min(int(starts[d + 1]), start + len(item) + slack)]
-            share = common_length(item, part) / len(item)
-            if share >= index.share and share > found[d].get(i, (0, 0))[0]:
-                answer = item[-max(3, len(item) // 5):]
-                if common_length(answer, part) >= 0.5 * len(answer):
-                    found[d][i] = (share, max(0, start - int(starts[d])))
+            close = passages(np.take(terms, ids[at:end], axis=0, mode="wrap"), min(width, end - at)) @ index.pieces[i].T
+            row, piece = np.nonzero(close >= index.cosine)
+            # The closest first: of equal shares the first one's place is kept.
+            for k in np.argsort(-close[row, piece], kind="stable").tolist():
+                start = at + int(row[k]) - int(piece[k])
+                if (d, i, start // (width // 4 + 1)) in seen:
+                    continue
+                seen.add((d, i, start // (width // 4 + 1)))
+                part = ids[max(int(starts[d]), start - around):min(int(starts[d + 1]), start + len(item) + around)]
+                share = common_length(item, part) / len(item)
+                if share >= index.share and share > found[d].get(i, (0, 0))[0]:
+                    answer = item[-max(3, len(item) // 5):]
+                    if common_length(answer, part) >= 0.5 * len(answer):
+                        found[d][i] = (share, max(0, start - int(starts[d])))
     return [[(i, *x) for i, x in sorted(f.items())] for f in found]
 
 
