@@ -128,6 +128,16 @@ def passages(latent: np.ndarray, width: int) -> np.ndarray:
     return unit(total[width:] - total[:-width]).astype(np.float32)
 
 
+def piece_width(length: int, most: int) -> int:
+    """Words in a piece of an item: ``most``, halved until a third of the item holds one, but not below four.
+
+    So a piece stays whole on one side of any single rewording that the order check allows.
+    """
+    while most > 4 and 3 * most > length:
+        most //= 2
+    return min(most, length)
+
+
 def build_index(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                 item_text: str = "text", rank: int = 48, width: int = 16, cosine: float = 0.8,
                 share: float = 0.7, block: int = 2000) -> Iterator[LatentIndex]:
@@ -141,9 +151,8 @@ def build_index(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         own = [words(t) for t in texts]
         vocabulary = {w: i for i, w in enumerate(sorted(set().union(*own)))}
         items = [np.array([vocabulary[w] for w in x], np.int32) for x in own]
-        span = max(4, min(width, min(map(len, items))) // 4 * 4)
-        _, terms = latent_terms(sketch(docs, text, vocabulary, span, rank, seed=17), rank, seed=17)
-        widths = [min(span, len(x)) for x in items]
+        _, terms = latent_terms(sketch(docs, text, vocabulary, width, rank, seed=17), rank, seed=17)
+        widths = [piece_width(len(x), width) for x in items]
         pieces = [passages(terms[x], w) for x, w in zip(items, widths)]
         return LatentIndex(list(names), vocabulary, terms, items, widths, pieces, cosine, share)
 
