@@ -89,26 +89,30 @@ def fit_network(x: np.ndarray, y: np.ndarray, classes: list[str], per_width: int
 
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-          per_language: int = 600, windows_per_text: int = 8, languages: int = 200) -> ByteConvNet:
-    """Fit on about ``per_language`` texts of each of the ``languages`` most frequent languages.
+          per_language: int = 600, windows_per_text: int = 8, most_texts: int = 120_000) -> ByteConvNet:
+    """Fit on about ``per_language`` texts of every language, fewer where all would exceed ``most_texts``.
 
     Rows are picked by a hash of ``key``, so the sample does not depend on
     partitioning.  Null texts and null languages are left out.  Without any
     labelled row the model knows no language and answers ``und`` for every text.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = rows.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(languages).collect()
-    classes = sorted(r[0] for r in counts)
+    counts = dict(rows.groupBy(lang).count().collect())
+    classes = sorted(counts)
     if not classes:
         return ByteConvNet([], {}, np.zeros(0), np.zeros((0, 0)), np.zeros(0))
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r[0], min(1.0, per_language / r[1]))])
-    picked = F.pmod(F.xxhash64(F.col(key), F.lit(11)), F.lit(1_000_000)) < share[F.col(lang)] * 1_000_000
+    number = {name: i for i, name in enumerate(classes)}
+    texts = min(per_language, max(20, most_texts // len(classes)))
+    shares = labelled.sparkSession.createDataFrame([(k, min(1.0, texts / n)) for k, n in counts.items()],
+                                                   "__name string, __share double")
+    rows = rows.select(F.col(key).alias("__key"), text, lang).join(F.broadcast(shares), F.col(lang) == F.col("__name"))
+    picked = F.pmod(F.xxhash64("__key", F.lit(11)), F.lit(1_000_000)) < F.col("__share") * 1_000_000
     rng, x, y = np.random.default_rng(3), [], []
     for t, name in rows.where(picked).select(text, lang).orderBy(F.xxhash64(text), lang).toLocalIterator():
         if t:
             own = windows(t)
             x.append(own[rng.permutation(len(own))[:windows_per_text]])
-            y += [classes.index(name)] * len(x[-1])
+            y += [number[name]] * len(x[-1])
     if not x:
         return ByteConvNet([], {}, np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     x, y = np.concatenate(x), np.array(y)
