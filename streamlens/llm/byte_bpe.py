@@ -32,6 +32,9 @@ ASCII_PATTERN = (
 )
 
 ENCODED = "struct<n_tokens: bigint, ids: binary, decoded: binary>"
+#: Bytes that a stored pre-token takes besides its letters and ids.
+ENTRY = 200
+
 DIGEST = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
 
 
@@ -129,31 +132,45 @@ class RankQueue:
 class ByteBpe:
     """Encoder and decoder for one rank table.
 
-    Ids of pre-tokens seen before are kept.  The store is emptied when full,
-    which bounds memory and changes no result.
+    Ids of pre-tokens seen before are kept.  The store is emptied when it holds about
+    ``limit`` bytes, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 800_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 24_000_000):
         import regex
 
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.ascii_pieces = re.compile(ASCII_PATTERN).findall
-        self.queue, self.known, self.limit = RankQueue(ranks), {}, limit
+        self.queue, self.known, self.held, self.limit = RankQueue(ranks), {}, 0, limit
         self.tokens = {i: token for token, i in ranks.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [(self.ascii_pieces if t.isascii() else self.pieces)(t) for t in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
+        if self.held > self.limit:
+            self.known, self.held = {}, 0
         new = list(set().union(*split).difference(self.known))
         gc.disable()  # the many short lists hold no cycles, and collections would take a third of the time
         try:
-            self.known.update(zip(new, self.queue.merge([piece.encode() for piece in new])))
+            for part in self.parts(new):
+                self.known.update(zip(part, self.queue.merge([piece.encode() for piece in part])))
         finally:
             gc.enable()
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
+    def parts(self, pieces: list[str], size: int = 100_000) -> Iterator[list[str]]:
+        """The pieces in lists of about ``size`` characters, since merging takes many times their memory."""
+        part, length = [], 0
+        for piece in pieces:
+            part.append(piece)
+            length += len(piece)
+            self.held += 2 * len(piece) + ENTRY
+            if length >= size:
+                yield part
+                part, length = [], 0
+        if part:
+            yield part
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I") if ids else ()))
 
@@ -178,7 +195,7 @@ def _udf(df: DataFrame, path: str, result: str, shape) -> object:
 
 
 def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
-    ids = [i for block in text_blocks(texts) for i in bpe.encode(block)]
+    ids = [i for block in text_blocks(texts, 250_000) for i in bpe.encode(block)]
     return pa.StructArray.from_arrays(
         [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
          pa.array(map(bpe.decode, ids), pa.binary())], ["n_tokens", "ids", "decoded"])
@@ -186,7 +203,7 @@ def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
 
 def _digested(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
     counts, of_ids, of_text = [], [], []
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, 250_000):
         for ids in bpe.encode(block):
             counts.append(len(ids) // 4)
             of_ids.append(hashlib.sha256(ids).hexdigest())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, decontaminate, language_id, repeated_text, secrets, simhash, toxicity, url_filter
+from streamlens.llm import (byte_bpe, decontaminate, language_id, repeated_text, secrets, simhash, spelling, top_k, toxicity,
+                            url_filter, whitening)
 from streamlens.llm.tables import corpus_table, documents
 
 
@@ -85,3 +86,28 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document once strings of 400 bytes that occur elsewhere are gone."""
     docs = documents(spark, base).select("doc_id", "text")
     return repeated_text.without_repeats(docs, length=400, digest=True).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable embedding along the 16 directions of largest variance, each scaled to variance one.
+
+    Entries count in steps of 1/64.
+    """
+    rows = corpus_table(spark, base, "embeddings").where(top_k.is_usable("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    return whitening.whiten(rows.select("vec_id", steps.alias("steps")), "vec_id", "steps", components=16)
+
+
+def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Words of seven letters or more that occur at least twice, each with its usual form.
+
+    One word in 31 loses a letter first, so that the corpus holds misspelled words.
+    """
+    words = spelling.word_counts(documents(spark, base), least=7, drop_letter=31)
+    return spelling.variants(words.where("n >= 2"), times=10)
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The ten embeddings with the highest inner product with every hundredth one."""
+    rows = corpus_table(spark, base, "embeddings")
+    return top_k.highest_products(rows, rows.where("vec_id % 100 = 0"), k=10, scale=1024)
