@@ -110,11 +110,10 @@ def report_lists(queries: Queries, k: int, batches: Iterator[pa.RecordBatch]) ->
 def cutoffs(lists: DataFrame, n: int, segments: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each query's safe cutoff, and each segment's lowest score for it."""
     order = Window.partitionBy("query", "segment").orderBy(F.desc("sum"))
-    lows = lists.groupBy("query", "segment").agg(F.min("low").alias("low"))
-    kth = lists.select("query", "segment", F.explode("sums").alias("sum")).withColumn("place", F.row_number().over(order)) \
-               .where(F.col("place") <= k).where(F.col("place") == k).select("query", "segment", "sum")
+    placed = lists.select("query", "segment", "low", F.explode("sums").alias("sum")).withColumn("place", F.row_number().over(order))
+    found = placed.groupBy("query", "segment").agg(
+        F.min("low").alias("low"), F.max(F.when(F.col("place") == k, F.col("sum"))).alias("sum")).toArrow()
     cutoff, low = np.full(n, -np.inf), np.zeros((segments, n))
-    found = lows.join(kth, ["query", "segment"], "left").toArrow()
     query, segment, lowest, kth_sum = (found.column(i).to_numpy() for i in range(4))
     low[segment, query] = lowest
     np.maximum.at(cutoff, query, np.where(np.isnan(kth_sum), -np.inf, kth_sum))
