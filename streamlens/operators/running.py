@@ -52,13 +52,12 @@ def rolling_max_latest_time(readings: DataFrame, blocks: int | None = None) -> D
     return df.select("seq", "id", "timestamp", "max_temperature")
 
 
-def retract_changelog_counts(readings: DataFrame, blocks: int | None = None) -> DataFrame:
-    """The per-key count as add and withdraw messages, one step per reading.
+def changelog(counts: DataFrame) -> DataFrame:
+    """Running counts (``seq, id, n``) as add and withdraw messages; works on tables and streams.
 
     The first reading of a key adds count 1; each later one withdraws the
     previous count and adds the new one.
     """
-    counts = keyed_running_count(readings, blocks=blocks)
     msgs = F.when(
         F.col("n") == 1,
         F.array(F.struct(F.lit(True).alias("is_add"), F.col("n").alias("cnt"))),
@@ -69,6 +68,11 @@ def retract_changelog_counts(readings: DataFrame, blocks: int | None = None) ->
     return counts.select("seq", "id", F.inline(msgs)).select("seq", "is_add", "id", "cnt")
 
 
+def retract_changelog_counts(readings: DataFrame, blocks: int | None = None) -> DataFrame:
+    """The per-key count as add and withdraw messages, one step per reading."""
+    return changelog(keyed_running_count(readings, blocks=blocks))
+
+
 def keyed_history_and_max(readings: DataFrame) -> DataFrame:
     """Per key: all temperatures in arrival order, last timestamp, maximum.
 

@@ -5,25 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.parse import READING_FIELDS
 from streamlens.functions.text import java_split, utf16_length
-from streamlens.operators import ingest
+from streamlens.operators import files, ingest
+from streamlens.session import new_work_dir
+from streamlens.sinks.files import write_outputs
 from streamlens.sources.tables import sensor_lines, sensor_messages
 
 
-def ingest_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.parsed_readings(sensor_lines(spark, base))
+def ingest_lines(lines: DataFrame, readings: str, quarantine: str) -> None:
+    """Parse landed lines into typed readings at ``readings``; bad lines go to ``quarantine`` unchanged."""
+    ok = F.col("_p.ok")
+    write_outputs(ingest.parse_lines(lines), {
+        readings: (ok, ["file_name", "line_no", "_p.id", "_p.timestamp", "_p.temperature"]),
+        quarantine: (~ok, ["file_name", "line_no", "value"])})
 
 
-def rejected_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.rejected_lines(sensor_lines(spark, base))
+def _ingested(spark: SparkSession, base: str) -> str:
+    work = new_work_dir(spark, "ingest_lines")
+    ingest_lines(sensor_lines(spark, base), f"{work}/readings", f"{work}/quarantine")
+    return work
+
+
+def ingest_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Readings that the ingest of landed lines wrote."""
+    return spark.read.schema(f"file_name string, line_no bigint, {READING_FIELDS}").parquet(f"{_ingested(spark, base)}/readings")
 
 
-def ingest_sensor_topic(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.topic_readings(sensor_messages(spark, base))
+def rejected_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines that the ingest of landed lines put into quarantine."""
+    return spark.read.schema("file_name string, line_no bigint, value string").parquet(f"{_ingested(spark, base)}/quarantine")
 
 
-def rejected_topic_records(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.rejected_records(sensor_messages(spark, base))
+def landed_file_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, parsed and rejected lines of each landed file, and the earlier file that it repeats."""
+    return files.audit_files(sensor_lines(spark, base))
 
 
 def union_reading_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from streamlens.operators import anomaly
 from streamlens.operators.readings import has_temperature, once
 from streamlens.session import new_work_dir
 from streamlens.sources import tables
-from streamlens.sources.replay import replay_stream
+from streamlens.sources.replay import landed_stream, replay
 from streamlens.streaming.batches import read_batches, run_to_end, write_batch
 
 DEFAULT_SQL = """
@@ -51,12 +51,12 @@ def temperature_anomaly_model(spark: SparkSession, base: str, history_share: flo
     model = spark.read.parquet(model_path)
     overall = readings.where((F.col("seq") <= split) & has_temperature()).agg(
         F.avg("temperature"), F.stddev_samp("temperature")).first()
-    stream = replay_stream(spark, tables.table_path(base, "readings"), tables.READINGS, start_after=split)
+    landing = os.path.join(work, "landing")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(anomaly.score(df.dropDuplicates(["seq"]), model, tuple(overall), threshold), out, batch_id)
 
-    query = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", os.path.join(work, "checkpoint"))
-             .trigger(availableNow=True).queryName("anomaly_scores").start())
-    run_to_end(query)
+    replay(readings.where(F.col("seq") > split), landing, "seq", 1, lambda: run_to_end(
+        landed_stream(spark, landing, tables.READINGS).writeStream.foreachBatch(batch)
+        .option("checkpointLocation", os.path.join(work, "checkpoint")).trigger(availableNow=True).queryName("anomaly_scores").start()))
     return read_batches(spark, out, SCORES)

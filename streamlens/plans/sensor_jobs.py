@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.registered import java_string_hash, register_functions
 from streamlens.functions.text import java_split, utf16_length
-from streamlens.operators import alerts, partitioning, readings as rd, running, summaries, watermark, windows
+from streamlens.operators import alerts, lateness, partitioning, readings as rd, running, summaries, watermark, windows
+from streamlens.session import new_work_dir
+from streamlens.sinks.files import write_outputs
 from streamlens.sources.tables import readings
 
 
@@ -50,8 +52,18 @@ def route_high_low(spark: SparkSession, base: str, wanted: tuple[str, ...] = ("h
     return rd.route(_once(spark, base), wanted).select("seq", "id", "timestamp", "temperature", "tag")
 
 
+def split_high_low(df: DataFrame, main: str, side: str) -> None:
+    """Write high readings to ``main`` and all others to ``side``, as labelled lines."""
+    high = F.col("output") == rd.HIGH
+    columns = ["seq", "output", "line"]
+    write_outputs(rd.labelled_lines(df), {main: (high, columns), side: (~high, columns)})
+
+
 def side_output_low_temp(spark: SparkSession, base: str) -> DataFrame:
-    return rd.labelled_lines(_once(spark, base))
+    """What the main and the side output hold after the split."""
+    work = new_work_dir(spark, "high_low")
+    split_high_low(_once(spark, base), f"{work}/main", f"{work}/lowTemp")
+    return spark.read.schema("seq bigint, output string, line string").parquet(f"{work}/main", f"{work}/lowTemp")
 
 
 def temperature_warnings(spark: SparkSession, base: str) -> DataFrame:
@@ -209,6 +221,11 @@ def event_time_watermark(spark: SparkSession, base: str) -> DataFrame:
     return watermark.watermarks(readings(spark, base), 1)
 
 
+def watermark_delay_report(spark: SparkSession, base: str) -> DataFrame:
+    """Readings and windows that 15-second windows would lose at different watermark delays."""
+    return lateness.delay_report(readings(spark, base))
+
+
 def late_readings_dropped(spark: SparkSession, base: str) -> DataFrame:
     return watermark.late_readings(readings(spark, base), 15, 1)
 

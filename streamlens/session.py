@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on: UTC for all timestamp
 # arithmetic, adaptive execution for skewed shuffles, Arrow for Python stages.
@@ -72,6 +72,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root and read it back.
+
+    Later steps start from the written table, also after a lost executor, and Spark
+    knows its size when it plans them.
+    """
+    path = os.path.join(new_work_dir(df.sparkSession, name), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package's functions to Python workers by value, so executors need no copy of it."""
     import streamlens

@@ -1,208 +1,41 @@
-"""Replay a stored table as a stream, in offset order.
+"""Replay a stored table as a stream, in arrival order.
 
-``table_replay`` is a Python streaming data source.  Its offsets are
-positions of an ordering column (``seq`` for readings, ``offset`` within
-each ``partition`` for a message log), so a micro-batch is a range of
-positions, and a restarted query resumes after the last committed position
-without repeating or skipping rows.
-
-Planning on the driver reads Parquet footers (row-group statistics) and,
-for a partitioned log, the narrow partition and offset columns; rows are
-read on executors, one input partition per row group, with the position
-range pushed into the Parquet read.
-
-Options:
-
-``path``          a Parquet file or a folder of Parquet files
-``offset``        the ordering column (default ``seq``)
-``partition``     optional columns, comma-separated, whose values get separate offsets
-``as_of_column``  optional timestamp column; with ``as_of`` only rows at or
-``as_of``         before that instant (ISO text) are visible, as when a log
-                  is read part way through
-``start_after``   optional position; only rows after it are replayed
-``schema``        the DDL schema of the rows (required)
+Spark writes the table into a landing folder, one range of arrivals after the other, and
+Spark's own file stream takes the files in.  A stream job is run after each range and goes
+on from its saved progress, so a replay also tries restarts and different micro-batches.
 """
 
 from __future__ import annotations
 
-import glob
-import os
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-NO_PARTITION = "all"
-
-
-def _files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(f for f in glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
-    return [path]
-
-
-@dataclass
-class RowGroupSlice(InputPartition):
-    file: str
-    row_group: int
-    start: dict
-    end: dict
-
-
-class TableReplayReader(DataSourceStreamReader):
-    def __init__(self, schema, options: dict):
-        self.schema = schema
-        self.path = options["path"]
-        self.offset_col = options.get("offset", "seq")
-        self.partition_cols = options["partition"].split(",") if options.get("partition") else []
-        self.as_of_col = options.get("as_of_column")
-        self.as_of = options.get("as_of")
-        self.start_after = options.get("start_after")
-
-    def _cutoff(self):
-        import pyarrow as pa
-        import pandas as pd
-        if not (self.as_of_col and self.as_of):
-            return None
-        return pa.scalar(pd.Timestamp(self.as_of).tz_convert("UTC") if pd.Timestamp(self.as_of).tzinfo
-                         else pd.Timestamp(self.as_of, tz="UTC"))
-
-    def _log(self, rows):
-        """Name of the log that each row's offset counts in: its partition columns, joined."""
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        return pc.binary_join_element_wise(*(pc.cast(rows.column(c), pa.string()) for c in self.partition_cols), "/")
-
-    def initialOffset(self) -> dict:
-        if self.start_after is not None and not self.partition_cols:
-            return {NO_PARTITION: int(self.start_after)}
-        return {}
-
-    def latestOffset(self) -> dict:
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
-        latest: dict[str, int] = {}
-        cutoff = self._cutoff()
-        for f in _files(self.path):
-            pf = pq.ParquetFile(f, coerce_int96_timestamp_unit="us")
-            if not self.partition_cols and cutoff is None:
-                idx = pf.schema_arrow.get_field_index(self.offset_col)
-                for rg in range(pf.num_row_groups):
-                    stats = pf.metadata.row_group(rg).column(idx).statistics
-                    if stats is not None and stats.has_min_max:
-                        latest[NO_PARTITION] = max(latest.get(NO_PARTITION, stats.max), stats.max)
-                    else:
-                        col = pf.read_row_group(rg, columns=[self.offset_col]).column(0)
-                        m = pc.max(col).as_py()
-                        if m is not None:
-                            latest[NO_PARTITION] = max(latest.get(NO_PARTITION, m), m)
-                continue
-            cols = [self.offset_col] + self.partition_cols + (
-                [self.as_of_col] if cutoff is not None else [])
-            for batch in pf.iter_batches(columns=cols):
-                t = batch
-                if cutoff is not None:
-                    t = t.filter(pc.less_equal(t.column(self.as_of_col), cutoff.cast(t.column(self.as_of_col).type)))
-                if t.num_rows == 0:
-                    continue
-                if self.partition_cols:
-                    grouped = pa.table({"log": self._log(t), "at": t.column(self.offset_col)}).group_by("log")
-                    for key, m in zip(*grouped.aggregate([("at", "max")]).select(["log", "at_max"]).to_pydict().values()):
-                        latest[key] = max(latest.get(key, int(m)), int(m))
-                else:
-                    m = pc.max(t.column(self.offset_col)).as_py()
-                    latest[NO_PARTITION] = max(latest.get(NO_PARTITION, m), m)
-        return {k: int(v) for k, v in latest.items()}
-
-    def partitions(self, start: dict, end: dict):
-        if start == end:
-            return []
-        import pyarrow.parquet as pq
-        lo = min(start.values()) if start and len(start) == len(end) else None
-        hi = max(end.values())
-        out = []
-        for f in _files(self.path):
-            pf = pq.ParquetFile(f, coerce_int96_timestamp_unit="us")
-            idx = pf.schema_arrow.get_field_index(self.offset_col)
-            for rg in range(pf.num_row_groups):
-                stats = pf.metadata.row_group(rg).column(idx).statistics
-                if stats is not None and stats.has_min_max:
-                    if stats.min > hi or (lo is not None and stats.max <= lo):
-                        continue
-                out.append(RowGroupSlice(f, rg, dict(start), dict(end)))
-        return out
-
-    def read(self, partition: RowGroupSlice) -> Iterator:
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
-        table = pq.ParquetFile(partition.file, coerce_int96_timestamp_unit="us").read_row_group(partition.row_group)
-        cutoff = self._cutoff()
-        if cutoff is not None:
-            table = table.filter(pc.less_equal(table.column(self.as_of_col),
-                                               cutoff.cast(table.column(self.as_of_col).type)))
-        offs = table.column(self.offset_col)
-        if self.partition_cols:
-            parts = self._log(table)
-            keep = None
-            for key, hi in partition.end.items():
-                lo = partition.start.get(key)
-                cond = pc.and_(pc.equal(parts, key), pc.less_equal(offs, hi))
-                if lo is not None:
-                    cond = pc.and_(cond, pc.greater(offs, lo))
-                keep = cond if keep is None else pc.or_(keep, cond)
-            if keep is None:
-                return
-        else:
-            hi = partition.end[NO_PARTITION]
-            lo = partition.start.get(NO_PARTITION)
-            keep = pc.less_equal(offs, hi)
-            if lo is not None:
-                keep = pc.and_(keep, pc.greater(offs, lo))
-        table = table.filter(keep).select(self.schema.fieldNames())
-        for batch in table.to_batches():
-            yield batch
-
-    def commit(self, end: dict) -> None:
-        return None
-
-
-class TableReplay(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "table_replay"
-
-    def schema(self):
-        return self.options["schema"]
+from collections.abc import Callable
 
-    def streamReader(self, schema):
-        return TableReplayReader(schema, self.options)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def register(spark) -> None:
-    """Make ``format("table_replay")`` available in the session."""
-    import sys
+def landed_stream(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
+    """The Parquet files that land in ``folder`` as a stream, each file once.
 
-    from pyspark import cloudpickle
+    ``options`` go to Spark's file source; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``
+    limit the size of a micro-batch.
+    """
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
-    # The source is planned in Python processes that do not see files added
-    # with addPyFile, so its classes travel by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(TableReplay)
 
+def replay(table: DataFrame, folder: str, order: str, parts: int, run: Callable[[], None]) -> None:
+    """Land ``table`` in ``folder`` in ``parts`` ranges of the column ``order``, and call ``run`` after each.
 
-def replay_stream(spark, path: str, schema: str, offset: str = "seq", partition: str | None = None,
-                  as_of_column: str | None = None, as_of: str | None = None,
-                  start_after: int | None = None):
-    """A streaming DataFrame over the stored table at ``path``."""
-    register(spark)
-    reader = spark.readStream.format("table_replay").option("path", path).option("offset", offset).option(
-        "schema", schema)
-    if partition:
-        reader = reader.option("partition", partition)
-    if as_of_column and as_of:
-        reader = reader.option("as_of_column", as_of_column).option("as_of", as_of)
-    if start_after is not None:
-        reader = reader.option("start_after", str(start_after))
-    return reader.schema(schema).load()
+    Ranges hold about equal numbers of rows.  Rows equal in ``order``, such as copies of a
+    reading, land together.  There are fewer ranges if ``order`` has too few values.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    edges = table.agg(F.percentile_approx(order, shares, 10_000)).first()[0] if shares else []
+    low = None
+    for high in [*sorted(set(edges or [])), None]:
+        part = table if low is None else table.where(F.col(order) > F.lit(low))
+        part = part if high is None else part.where(F.col(order) <= F.lit(high))
+        if high is None and low is not None and part.isEmpty():
+            return
+        part.write.mode("append").parquet(folder)
+        run()
+        low = high

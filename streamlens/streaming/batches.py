@@ -44,15 +44,6 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return empty if found is None else found.select(*empty.columns)
 
 
-def read_state(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The newest state written by a batch before ``batch_id``, or None."""
-    for b in range(batch_id - 1, -1, -1):
-        found = read_existing(spark, batch_path(root, b), schema)
-        if found is not None:
-            return found
-    return None
-
-
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish, however long it takes unless a limit is given.
 

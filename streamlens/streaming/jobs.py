@@ -2,29 +2,29 @@
 runs until the available input is processed, and leaves its results in
 batch folders that can be read back as one table.
 
-Batches of the replay source cover disjoint ranges of the ordering column,
-so copies of a reading (same seq) always arrive in the same batch and are
+Copies of a reading (same seq) must arrive in the same micro-batch; they are
 removed inside it without keeping state.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import render_reading
-from streamlens.operators import ingest, watermark, words
+from streamlens.operators import ingest, running, watermark, words
 from streamlens.operators.readings import has_temperature
 from streamlens.sinks.payloads import csv_line
-from streamlens.streaming.batches import read_batches, read_state, run_to_end, write_batch
+from streamlens.streaming.batches import read_batches, run_to_end, write_batch
+from streamlens.streaming.merged import MergedTable, named
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: bool = True):
+def _start(stream: DataFrame, fn, checkpoint: str, name: str):
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return writer.trigger(availableNow=True).start()
 
 
 def replay_readings(stream: DataFrame, out: str, checkpoint: str, timeout: float | None = None) -> None:
@@ -45,7 +45,7 @@ def export_sensor(stream: DataFrame, out: str, checkpoint: str, sensor: str = "s
 
 
 def ingest_topic(stream: DataFrame, out: str, quarantine: str, checkpoint: str, topic: str = "sensor",
-                 timeout: float | None = None, stop_after_batches: int | None = None) -> None:
+                 timeout: float | None = None) -> None:
     """Parse topic records into readings; bad records go to ``quarantine``.
 
     Both outputs are written per batch and replaced on a re-run, so a job
@@ -61,18 +61,7 @@ def ingest_topic(stream: DataFrame, out: str, quarantine: str, checkpoint: str,
                         quarantine, batch_id)
         finally:
             parsed.unpersist()
-    query = _start(stream, batch, checkpoint, "ingest_topic", available_now=stop_after_batches is None)
-    if stop_after_batches is None:
-        run_to_end(query, timeout)
-        return
-    import time
-    deadline = None if timeout is None else time.time() + timeout
-    while query.isActive and (deadline is None or time.time() < deadline):
-        progress = query.lastProgress
-        if progress is not None and progress["batchId"] + 1 >= stop_after_batches:
-            break
-        time.sleep(0.2)
-    query.stop()
+    run_to_end(_start(stream, batch, checkpoint, "ingest_topic"), timeout)
 
 
 def relay_rendered(stream: DataFrame, out: str, checkpoint: str, topic: str = "sensor",
@@ -88,123 +77,154 @@ def relay_rendered(stream: DataFrame, out: str, checkpoint: str, topic: str = "s
 
 def relay_csv_filter(stream: DataFrame, out: str, checkpoint: str, sensor: str = "sensor_1",
                      topic: str = "sensor", target: str = "sinktest", timeout: float | None = None) -> None:
-    """Topic-to-topic table relay: keep one sensor, publish ``id,temperature`` CSV."""
+    """Topic-to-topic table relay: keep one sensor, publish ``id,temperature`` CSV.
+
+    Each batch is the named table ``sensor_input``, and its selection ``sensor_output``.
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
-        records = ingest.topic_records(df, topic).where(F.col("_p.ok") & (F.col("_p.id") == sensor))
-        rows = records.select("partition", "offset", F.col("_p.id").alias("id"),
-                              F.col("_p.temperature").alias("temperature"))
-        write_batch(rows.select("partition", "offset", F.lit(target).alias("topic"),
-                                csv_line("id", "temperature").alias("value")), out, batch_id)
+        records = ingest.topic_records(df, topic).where("_p.ok")
+        records.select("partition", "offset", "_p.id", "_p.timestamp", "_p.temperature").createOrReplaceTempView("sensor_input")
+        df.sparkSession.sql("SELECT partition, offset, id, temperature FROM sensor_input WHERE id = :sensor",
+                            args={"sensor": sensor}).createOrReplaceTempView("sensor_output")
+        write_batch(df.sparkSession.table("sensor_output").select(
+            "partition", "offset", F.lit(target).alias("topic"), csv_line("id", "temperature").alias("value")), out, batch_id)
     run_to_end(_start(stream, batch, checkpoint, "relay_csv_filter"), timeout)
 
 
-WINDOW_STATE = "id string, _we bigint, max_temperature double, last_seq bigint, last_timestamp bigint"
-MAX_STATE = "max_timestamp bigint"
-WINDOW_OUT = ("id string, window_start timestamp, window_end timestamp, max_temperature double, "
-              "last_timestamp bigint")
+@dataclass(frozen=True)
+class WindowFigures:
+    """What a window job computes, as SQL: columns from readings, how partial columns merge, and the final columns."""
 
+    state: str
+    partial: dict[str, str]
+    merge: dict[str, str]
+    result: dict[str, str]
+    schema: str
 
-def event_time_windows(stream: DataFrame, work: str, checkpoint: str, size: int = 15, delay: int = 1,
-                       timeout: float | None = None) -> str:
-    """Per-key ``size``-second windows of max temperature, late readings dropped.
-
-    The watermark before each reading is the largest earlier event time
-    (across batches) minus ``delay``; a reading is dropped when its window
-    ended at or before it.  Windows are emitted once the watermark passes
-    their end; the rest are kept as state for the next batch, and the last
-    open windows are flushed when the input ends.  Returns the output folder.
-    """
-    out, state_root, max_root = (os.path.join(work, p) for p in ("windows", "state", "max"))
-    spark = stream.sparkSession
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        prev_max_df = read_state(spark, max_root, batch_id, MAX_STATE)
-        prev_max = prev_max_df.first()[0] if prev_max_df is not None else None
-        readings = df.select("seq", "id", "timestamp", "temperature").persist()
-        flagged = watermark.late_flags(readings, size, delay)
-        if prev_max is not None:
-            wm = F.greatest(F.col("_wm"), F.lit(prev_max - delay))
-            flagged = flagged.withColumn("_wm", wm).withColumn(
-                "_late", F.coalesce(F.col("_we") <= F.col("_wm"), F.lit(False)))
-        kept = flagged.where(~F.col("_late") & has_temperature())
-        fresh = kept.groupBy("id", "_we").agg(
-            F.max("temperature").alias("max_temperature"), F.max("seq").alias("last_seq"),
-            F.max_by("timestamp", "seq").alias("last_timestamp"))
-        prev = read_state(spark, state_root, batch_id, WINDOW_STATE)
-        merged = fresh if prev is None else fresh.unionByName(prev)
-        merged = merged.groupBy("id", "_we").agg(
-            F.max("max_temperature").alias("max_temperature"), F.max("last_seq").alias("last_seq"),
-            F.max_by("last_timestamp", "last_seq").alias("last_timestamp")).persist()
-        batch_max = readings.agg(F.max("timestamp")).first()[0]
-        seen = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        try:
-            if new_max is None:
-                closed, still_open = merged.limit(0), merged
-            else:
-                closed = merged.where(F.col("_we") <= F.lit(new_max - delay))
-                still_open = merged.where(F.col("_we") > F.lit(new_max - delay))
-            write_batch(_window_rows(closed, size), out, batch_id)
-            write_batch(still_open, state_root, batch_id)
-            spark.createDataFrame([(new_max,)], MAX_STATE).write.mode("overwrite").parquet(
-                os.path.join(max_root, f"batch_id={batch_id}"))
-        finally:
-            merged.unpersist()
-            readings.unpersist()
+HIGHEST = WindowFigures(
+    "max_temperature double, last struct<seq: bigint, timestamp: bigint>",
+    {"max_temperature": "max(temperature)", "last": "max(struct(seq, timestamp))"},
+    {"max_temperature": "max(max_temperature)", "last": "max(last)"},
+    {"max_temperature": "max_temperature", "last_timestamp": "last.timestamp"},
+    "max_temperature double, last_timestamp bigint")
 
-    query = _start(stream, batch, checkpoint, "event_time_windows")
-    run_to_end(query, timeout)
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    remaining = read_state(spark, state_root, last + 1, WINDOW_STATE)
-    if remaining is not None:
-        # These windows are still open for a later run, which therefore replaces them.
-        write_batch(_window_rows(remaining, size), os.path.join(work, "flushed"), 0)
-    return work
+STATISTICS = WindowFigures(
+    "cnt bigint, min_temperature double, max_temperature double, total double",
+    {"cnt": "count(*)", "min_temperature": "min(temperature)", "max_temperature": "max(temperature)", "total": "sum(temperature)"},
+    {"cnt": "sum(cnt)", "min_temperature": "min(min_temperature)", "max_temperature": "max(max_temperature)", "total": "sum(total)"},
+    {"cnt": "cnt", "min_temperature": "min_temperature", "max_temperature": "max_temperature", "avg_temp": "total / cnt"},
+    "cnt bigint, min_temperature double, max_temperature double, avg_temp double")
 
 
-def _window_rows(df: DataFrame, size: int) -> DataFrame:
-    return df.select("id", F.timestamp_seconds(F.col("_we") - F.lit(size)).alias("window_start"),
-                     F.timestamp_seconds("_we").alias("window_end"), "max_temperature", "last_timestamp")
+def event_time_windows(stream: DataFrame, work: str, checkpoint: str, size: int = 15, delay: int = 1,
+                       figures: WindowFigures = HIGHEST, timeout: float | None = None) -> None:
+    """``figures`` per key and ``size``-second window of event time, late readings dropped.
 
+    The watermark before each reading is the largest earlier event time (across batches)
+    minus ``delay``; a reading is dropped when its window ended at or before it.  A window is
+    written to ``work/windows`` once the watermark passes its end.  Windows still open at the
+    end of the input go to ``work/open``, which the next run replaces.
+    """
+    spark = stream.sparkSession
+    table = MergedTable(spark, os.path.join(work, "state"), f"id string, _we bigint, {figures.state}", ["id", "_we"], figures.merge)
+    latest = os.path.join(work, "latest")
 
-def read_event_time_windows(spark, work: str) -> DataFrame:
-    emitted = read_batches(spark, os.path.join(work, "windows"), WINDOW_OUT)
-    flushed = read_batches(spark, os.path.join(work, "flushed"), WINDOW_OUT)
-    return emitted.unionByName(flushed)
+    def largest(before: int) -> int | None:
+        """The largest event time of the batches before a given one; each batch has one row."""
+        seen = read_batches(spark, latest, "max_timestamp bigint, batch_id bigint")
+        return seen.where(F.col("batch_id") < before).agg(F.max("max_timestamp")).first()[0]
 
+    def result(rows: DataFrame) -> DataFrame:
+        return rows.select("id", F.timestamp_seconds(F.col("_we") - size).alias("window_start"),
+                           F.timestamp_seconds("_we").alias("window_end"), *named(figures.result))
 
-COUNT_STATE = "word string, count bigint"
+    def batch(df: DataFrame, batch_id: int) -> None:
+        before = largest(batch_id)
+        flagged = watermark.late_flags(df.select("seq", "id", "timestamp", "temperature"), size, delay)
+        passed = F.col("_we") <= F.lit(None if before is None else before - delay).cast("bigint")
+        kept = flagged.where(~F.col("_late") & ~F.coalesce(passed, F.lit(False)) & has_temperature())
+        table.add(kept.groupBy("id", "_we").agg(*named(figures.partial)), batch_id)
+        write_batch(df.agg(F.max("timestamp").alias("max_timestamp")), latest, batch_id)
+        now = largest(batch_id + 1)
+        closed = F.col("_we") <= F.lit(None if now is None else now - delay).cast("bigint")
+        if before is not None:  # earlier windows were written by earlier batches
+            closed &= F.col("_we") > before - delay
+        write_batch(result(table.before(batch_id + 1).where(closed)), os.path.join(work, "windows"), batch_id)
+
+    run_to_end(_start(stream, batch, checkpoint, "event_time_windows"), timeout)
+    end = largest(2 ** 62)
+    still_open = table.current().where(F.lit(end is None) | (F.col("_we") > F.lit((end or 0) - delay)))
+    write_batch(result(still_open), os.path.join(work, "open"), 0)
+
+
+def read_event_time_windows(spark: SparkSession, work: str, figures: WindowFigures = HIGHEST) -> DataFrame:
+    """All windows of an ``event_time_windows`` job: closed ones, and those open at the end of its input."""
+    schema = f"id string, window_start timestamp, window_end timestamp, {figures.schema}"
+    parts = [read_batches(spark, os.path.join(work, name), schema) for name in ("windows", "open")]
+    return parts[0].unionByName(parts[1])
 
 
 def running_word_counts(stream: DataFrame, work: str, checkpoint: str, timeout: float | None = None) -> str:
     """Streaming running word count: per occurrence, that word's count so far.
 
     Per batch, occurrences are numbered per word in ``(line_id, pos)`` order
-    (block-parallel for common words) and offset by the word's count from
-    earlier batches, kept as a state table per batch.  Lines must arrive in
-    increasing ``line_id``.
+    (block-parallel for common words) and moved on by the word's count from
+    earlier batches.  A batch writes only the counts of its own words.  Lines
+    must arrive in increasing ``line_id``.
     """
-    out, state_root = os.path.join(work, "counts"), os.path.join(work, "state")
-    spark = stream.sparkSession
+    out = os.path.join(work, "counts")
+    totals = MergedTable(stream.sparkSession, os.path.join(work, "totals"), "word string, count bigint", ["word"], {"count": "sum(count)"})
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        counted = words.running_word_count(df).persist()
-        try:
-            prev = read_state(spark, state_root, batch_id, COUNT_STATE)
-            if prev is None:
-                result = counted
-                totals = counted.groupBy("word").agg(F.max("count").alias("count"))
-            else:
-                carried = prev.withColumnRenamed("count", "_before")
-                result = counted.join(carried, "word", "left").select(
-                    "line_id", "pos", "word", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count"))
-                totals = counted.groupBy("word").agg(F.max("count").alias("_new")).join(
-                    carried, "word", "full_outer").select(
-                    "word", (F.coalesce("_new", F.lit(0)) + F.coalesce("_before", F.lit(0))).alias("count"))
-            write_batch(result, out, batch_id)
-            write_batch(totals, state_root, batch_id)
-        finally:
-            counted.unpersist()
+        before = totals.before(batch_id).withColumnRenamed("count", "before")
+        write_batch(words.running_word_count(df).join(before, "word", "left").select(
+            "line_id", "pos", "word", (F.col("count") + F.coalesce("before", F.lit(0))).alias("count")), out, batch_id)
+        totals.add(words.word_count(df), batch_id)
 
     run_to_end(_start(stream, batch, checkpoint, "running_word_counts"), timeout)
     return out
+
+
+LIVE = "id string, cnt bigint, latest struct<at: timestamp, partition: int, offset: bigint, timestamp: bigint, temperature: double>, " \
+       "max_temperature double"
+
+
+def live_sensor_table(stream: DataFrame, work: str, checkpoint: str, topic: str = "sensor", timeout: float | None = None) -> DataFrame:
+    """Keep one current row per sensor of the readings in a topic: their number, the latest and the highest.
+
+    The last offset taken from each partition is kept too, and records at or before it
+    are left out, so a log that is read again changes nothing.  Records that do not
+    parse are skipped; NaN temperatures only count.
+    """
+    spark = stream.sparkSession
+    sensors = MergedTable(spark, os.path.join(work, "sensors"), LIVE, ["id"], {
+        "cnt": "sum(cnt)", "latest": "max(latest)", "max_temperature": "max(max_temperature)"})
+    positions = MergedTable(spark, os.path.join(work, "positions"), "partition int, last bigint", ["partition"], {"last": "max(last)"})
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        seen = F.broadcast(positions.before(batch_id))  # one row for each partition of the log
+        records = df.where(F.col("topic") == topic)
+        new = records.join(seen, "partition", "left").where("last is null or offset > last").dropDuplicates(["partition", "offset"])
+        reading = ingest.topic_records(new, topic).where("_p.ok").select(
+            "_p.id", "_p.temperature", F.struct(F.col("timestamp").alias("at"), "partition", "offset",
+                                                F.col("_p.timestamp").alias("timestamp"), F.col("_p.temperature").alias("temperature")).alias("latest"))
+        sensors.add(reading.groupBy("id").agg(
+            F.count("*").alias("cnt"), F.max(F.when(has_temperature(), F.col("latest"))).alias("latest"),
+            F.max(F.when(has_temperature(), F.col("temperature"))).alias("max_temperature")), batch_id)
+        positions.add(records.groupBy("partition").agg(F.max("offset").alias("last")), batch_id)
+
+    run_to_end(_start(stream, batch, checkpoint, "live_sensor_table"), timeout)
+    return sensors.current().select("id", "cnt", F.col("latest.timestamp").alias("last_timestamp"),
+                                    F.col("latest.temperature").alias("last_temperature"), "max_temperature")
+
+
+def updating_count(stream: DataFrame, work: str, checkpoint: str, key: str = "id", timeout: float | None = None) -> DataFrame:
+    """Readings per key as a table that every micro-batch updates."""
+    table = MergedTable(stream.sparkSession, work, f"{key} string, cnt bigint", [key], {"cnt": "sum(cnt)"})
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        table.add(running.count_per_key(df, key), batch_id)
+
+    run_to_end(_start(stream, batch, checkpoint, "updating_count"), timeout)
+    return table.current()

@@ -2,17 +2,17 @@
 
 import os
 
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.operators import watermark
-from streamlens.plans import ingest_jobs, stream_jobs
-from streamlens.sources.replay import replay_stream
-from streamlens.sources.tables import READINGS, SENSOR_MESSAGES, readings
-from streamlens.streaming import jobs
+from streamlens.operators import alerts, running, watermark, windows
+from streamlens.plans import stream_jobs
+from streamlens.sources import landed
+from streamlens.sources.replay import landed_stream, replay
+from streamlens.sources.tables import READINGS, SENSOR_MESSAGES, readings, sensor_messages
+from streamlens.streaming import jobs, keyed
 from streamlens.streaming.batches import read_batches
+from streamlens.streaming.merged import MergedTable
 from tests.conftest import _close, _key, _norm, data_dir
 
 
@@ -20,47 +20,134 @@ def rows(df):
     return sorted((tuple(_norm(x, 12) for x in r) for r in df.collect()), key=_key)
 
 
-def land_in_two_parts(src, folder):
-    """Split a stored table by seq into two files; the second lands later."""
-    table = pq.read_table(src)
-    cut = pc.approximate_median(table.column("seq")).as_py()
-    first = table.filter(pc.less_equal(table.column("seq"), int(cut)))
-    second = table.filter(pc.greater(table.column("seq"), int(cut)))
-    os.makedirs(folder, exist_ok=True)
-    return lambda n: pq.write_table(first if n == 0 else second, os.path.join(folder, f"part-{n}.parquet"))
+def close(got, want):
+    got, want = rows(got), rows(want)
+    return len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
+
+
+def first_readings(spark, scale, share):
+    """The earliest arrivals of a table, to keep slow tests short."""
+    table = readings(spark, data_dir(scale))
+    return table.where(F.col("seq") <= table.agg(F.percentile_approx("seq", share)).first()[0])
+
+
+def stream_in_parts(spark, table, schema, folder, order, parts, run):
+    """Run a stream job after each part of a table has landed, each time from its saved progress."""
+    landing = str(folder / "landing")
+    replay(table, landing, order, parts, lambda: run(landed_stream(spark, landing, schema), str(folder), str(folder / "saved")))
 
 
 def test_replay_resumes_after_restart(spark, tmp_path):
-    base = data_dir("odd")
-    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
-    land = land_in_two_parts(os.path.join(base, "readings.parquet"), landing)
-    land(0)
-    jobs.replay_readings(replay_stream(spark, landing, READINGS), out, ckpt)
-    land(1)
-    jobs.replay_readings(replay_stream(spark, landing, READINGS), out, ckpt)
-    got = read_batches(spark, out, READINGS)
-    assert got.count() == got.select("seq").distinct().count()
-    assert got.count() == readings(spark, base).select("seq").distinct().count()
-
-
-def test_event_time_windows_in_two_batches_equal_table_form(spark, tmp_path):
-    base = data_dir("sf0.001")
-    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
-    land = land_in_two_parts(os.path.join(base, "readings.parquet"), landing)
-    land(0)
-    land(1)
-    jobs.event_time_windows(replay_stream(spark, landing, READINGS), work, os.path.join(work, "ckpt"))
-    got = sorted((tuple(_norm(x, 12) for x in r) for r in jobs.read_event_time_windows(spark, work).collect()),
-                 key=_key)
-    want = sorted((tuple(_norm(x, 12) for x in r) for r in watermark.on_time_window_max(
-        readings(spark, base)).collect()), key=_key)
-    assert len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
+    table = readings(spark, data_dir("odd"))
+    stream_in_parts(spark, table, READINGS, tmp_path, "seq", 3, lambda s, work, saved: jobs.replay_readings(s, work + "/out", saved))
+    got = read_batches(spark, str(tmp_path / "out"), READINGS)
+    assert got.count() == got.select("seq").distinct().count() == table.select("seq").distinct().count()
+    assert len(os.listdir(tmp_path / "out")) == 3
+
+
+def test_windows_in_parts_equal_table_forms(spark, tmp_path):
+    table = readings(spark, data_dir("sf0.001"))
+    stream_in_parts(spark, table, READINGS, tmp_path, "seq", 3, jobs.event_time_windows)
+    assert close(jobs.read_event_time_windows(spark, str(tmp_path)), watermark.on_time_window_max(table))
+
+
+def test_hourly_statistics_with_a_long_delay_lack_nothing(spark, tmp_path):
+    table = readings(spark, data_dir("sf0.001"))
+    stream_in_parts(spark, table, READINGS, tmp_path, "seq", 2, lambda s, work, saved: jobs.event_time_windows(
+        s, work, saved, 3600, 10 ** 6, jobs.STATISTICS))
+    assert close(jobs.read_event_time_windows(spark, str(tmp_path), jobs.STATISTICS), windows.tumbling_stats(table))
+
+
+def test_repair_makes_stored_statistics_complete_and_can_be_repeated(spark, tmp_path):
+    base, stats = data_dir("odd"), str(tmp_path / "stats")
+    table = readings(spark, base)
+    stream_jobs.hourly_sensor_stats_stream(spark, base).withColumn("day", F.to_date("window_start")).write.partitionBy("day").parquet(stats)
+    for _ in range(2):
+        assert stream_jobs.repair_hourly_stats(stats, table).count() > 0
+        assert close(spark.read.parquet(stats).drop("day"), windows.tumbling_stats(table))
+
+
+def test_alerts_counts_and_changelog_in_parts_equal_table_forms(spark, tmp_path):
+    table = first_readings(spark, "odd", 0.2)
+
+    def run(stream, work, saved):
+        keyed.append_to(keyed.sensor_alerts(stream), work + "/alerts", saved + "/alerts", "alerts")
+        keyed.append_to(running.changelog(keyed.running_readings(stream)), work + "/changes", saved + "/changes", "changes")
+
+    stream_in_parts(spark, table, READINGS, tmp_path, "seq", 2, run)
+    got = spark.read.parquet(str(tmp_path / "alerts")).union(keyed.open_deadlines(spark, str(tmp_path / "saved/alerts")))
+    assert rows(got.where("kind = 'jump'").select("seq", "id", "prev_temperature", "temperature")) == rows(alerts.jump_alerts(table))
+    assert rows(got.where("kind = 'rising'").select("seq", "id", "alert_at")) == \
+        rows(alerts.rising_alerts_processing_time(table).select("arm_seq", "id", "fired_at"))
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert rows(changes) == rows(running.retract_changelog_counts(table))
+    left = changes.groupBy("id").agg(F.sum(F.when(F.col("is_add"), F.col("cnt")).otherwise(-F.col("cnt"))).alias("cnt"))
+    assert rows(left) == rows(running.count_per_key(table))
+
+
+def test_timers_fire_without_new_input(spark, tmp_path):
+    table = first_readings(spark, "sf0.001", 0.1)
+    stream_in_parts(spark, table, READINGS, tmp_path, "seq", 2, lambda s, work, saved: keyed.append_to(
+        keyed.timer_ticks(s), work + "/ticks", saved, "ticks"))
+    fired = spark.read.parquet(str(tmp_path / "ticks"))
+    assert fired.where("kind = 'timer'").count() > 0
+    assert rows(fired.union(keyed.open_timers(spark, str(tmp_path / "saved")))) == rows(alerts.timer_ticks(table))
+
+
+def test_live_table_ignores_records_that_are_read_again(spark, tmp_path):
+    table = sensor_messages(spark, data_dir("sf0.001"))
+    found = []
+    stream_in_parts(spark, table, SENSOR_MESSAGES, tmp_path, "timestamp", 2, lambda *job: found.append(jobs.live_sensor_table(*job)))
+    before = rows(found[-1])
+    table.write.mode("append").parquet(str(tmp_path / "landing"))
+    again = jobs.live_sensor_table(landed_stream(spark, str(tmp_path / "landing"), SENSOR_MESSAGES), str(tmp_path), str(tmp_path / "saved"))
+    assert rows(again) == before
+
+
+def test_updating_count_over_micro_batches(spark, tmp_path):
+    table = readings(spark, data_dir("sf0.001"))
+    found = []
+    stream_in_parts(spark, table, READINGS, tmp_path, "seq", 3, lambda s, work, saved: found.append(jobs.updating_count(s, work + "/counts", saved)))
+    assert rows(found[-1]) == rows(running.count_per_key(table))
+
+
+def test_merged_table_repeats_batches_and_reads_from_snapshots(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "k string, n bigint", ["k"], {"n": "sum(n)"}, snapshot_every=2)
+    assert table.current().count() == 0
+    for batch in (0, 1, 2, 2, 3, 4, 4, 5):
+        table.add(spark.createDataFrame([("a", 10 ** batch), ("a", 0), (f"b{batch}", 1)], "k string, n bigint"), batch)
+    assert sorted(os.listdir(tmp_path / "snapshots")) == ["batch_id=2", "batch_id=4"]
+    assert rows(table.current()) == [("a", 111111)] + [(f"b{i}", 1) for i in range(6)]
+    assert rows(table.before(2)) == [("a", 11), ("b0", 1), ("b1", 1)]
+
+
+def test_landed_text_as_table_and_stream(spark, tmp_path):
+    # Made-up files; the long one is read in several blocks.
+    files = {"a/one two+%41.txt": ["", " x\t", "ü\r", ""], "b.csv": [f"line {i} " + "y" * (i % 50) for i in range(4000)], "c/d/e.txt": ["z"]}
+    def land(name):
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(line + "\n" for line in files[name]).encode())
+
+    folder, out, saved = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "saved")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for some in (["a/one two+%41.txt", "b.csv"], ["c/d/e.txt"], []):
+            for name in some:
+                land(name)
+            landed.land_lines(landed.stream_lines(spark, folder), out, saved)
+        want = sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+        assert sorted(map(tuple, landed.read_lines(spark, folder).collect())) == want
+        assert sorted(map(tuple, read_batches(spark, out, landed.LINES).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_resumable_topic_ingest_equals_one_run(spark):
     base = data_dir("sf0.001")
     got = stream_jobs.resumable_topic_ingest(spark, base)
-    want = ingest_jobs.ingest_sensor_topic(spark, base)
+    want = stream_jobs.ingest_sensor_topic(spark, base)
     assert rows(got) == rows(want)
     assert got.count() == got.select("partition", "offset").distinct().count()
 
@@ -72,17 +159,6 @@ def test_append_only_export(spark):
     assert rows(got) == rows(want)
 
 
-def test_event_time_windows_are_written_once_across_a_restart(spark, tmp_path):
-    base = data_dir("sf0.001")
-    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
-    land = land_in_two_parts(os.path.join(base, "readings.parquet"), landing)
-    for part in (0, 1):
-        land(part)
-        jobs.event_time_windows(replay_stream(spark, landing, READINGS), work, os.path.join(work, "ckpt"))
-    got, want = rows(jobs.read_event_time_windows(spark, work)), rows(watermark.on_time_window_max(readings(spark, base)))
-    assert len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
-
-
 def test_offsets_count_per_topic(spark, tmp_path):
     # Made-up records: the first run sees only the other topic, whose offsets are the same numbers.
     def land(topic, n):
@@ -94,8 +170,7 @@ def test_offsets_count_per_topic(spark, tmp_path):
     out, bad, ckpt = (str(tmp_path / p) for p in ("out", "bad", "ckpt"))
     for topic, n in (("sensor_debug", 5), ("sensor", 8)):
         land(topic, n)
-        stream = replay_stream(spark, str(tmp_path / "log"), SENSOR_MESSAGES, offset="offset", partition="topic,partition")
-        jobs.ingest_topic(stream, out, bad, ckpt)
+        jobs.ingest_topic(landed_stream(spark, str(tmp_path / "log"), SENSOR_MESSAGES), out, bad, ckpt)
     assert sorted(r.offset for r in read_batches(spark, out, stream_jobs.TOPIC_READINGS).collect()) == list(range(8))
 
 
