@@ -189,27 +189,24 @@ def _udf(df: DataFrame, path: str, result: str, shape) -> object:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(load_ranks(lines.value))
         for texts in batches:
-            yield shape(bpe, texts)
+            # One result for each block: a whole batch of ids and bytes would take many times the memory of its texts.
+            for block in text_blocks(texts, 250_000):
+                yield shape(bpe, bpe.encode(block))
 
     return run
 
 
-def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
-    ids = [i for block in text_blocks(texts, 250_000) for i in bpe.encode(block)]
+def _encoded(bpe: ByteBpe, ids: list[bytes]) -> pa.Array:
     return pa.StructArray.from_arrays(
         [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
          pa.array(map(bpe.decode, ids), pa.binary())], ["n_tokens", "ids", "decoded"])
 
 
-def _digested(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
-    counts, of_ids, of_text = [], [], []
-    for block in text_blocks(texts, 250_000):
-        for ids in bpe.encode(block):
-            counts.append(len(ids) // 4)
-            of_ids.append(hashlib.sha256(ids).hexdigest())
-            of_text.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+def _digested(bpe: ByteBpe, ids: list[bytes]) -> pa.Array:
     return pa.StructArray.from_arrays(
-        [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
+        [pa.array([len(i) // 4 for i in ids], pa.int64()),
+         pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
+         pa.array([hashlib.sha256(bpe.decode(i)).hexdigest() for i in ids], pa.string())],
         ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
