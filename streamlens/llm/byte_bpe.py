@@ -136,7 +136,7 @@ class ByteBpe:
     ``limit`` bytes, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 24_000_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 100_000_000):
         import regex
 
         self.pieces = regex.compile(SPLIT_PATTERN).findall
