@@ -10,18 +10,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Java's String.hashCode over UTF-16 code units (h = 31*h + unit), times a
-# factor, both wrapped to signed 32 bits.  Computed in bigint modulo 2^32 so
+# factor, both wrapped to signed 32 bits.  The string is encoded once, as `b`.  Computed in bigint modulo 2^32 so
 # that ANSI overflow checks never trigger.
 JAVA_HASH_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION java_string_hash(s STRING, factor INT)
 RETURNS INT
 RETURN CAST(
   pmod(
-    (CASE WHEN s = '' THEN 0L ELSE aggregate(
-       sequence(1, octet_length(encode(s, 'UTF-16BE')) div 2),
+    (CASE WHEN s = '' THEN 0L ELSE transform(array(encode(s, 'UTF-16BE')), b -> aggregate(
+       sequence(1, octet_length(b) div 2),
        0L,
-       (h, i) -> pmod(h * 31 + CAST(conv(substr(hex(encode(s, 'UTF-16BE')), i * 4 - 3, 4), 16, 10) AS BIGINT),
-                      4294967296L)) END) * CAST(factor AS BIGINT) + 2147483648L,
+       (h, i) -> pmod(h * 31 + CAST(conv(hex(substr(b, 2 * i - 1, 2)), 16, 10) AS BIGINT), 4294967296L)))[0] END) * CAST(factor AS BIGINT) + 2147483648L,
     4294967296L) - 2147483648L
   AS INT)
 """

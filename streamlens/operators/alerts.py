@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import ordered
 from streamlens.operators.readings import has_temperature
-
-# Java's Double.MIN_VALUE, the smallest positive double: the rising alert's
-# initial "last" value, so a positive first reading counts as a rise.
-SMALLEST_POSITIVE_DOUBLE = 4.9e-324
+from streamlens.operators.rises import SMALLEST_POSITIVE_DOUBLE, fired_deadlines, with_runs
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocks: int | None = None) -> DataFrame:
@@ -34,42 +31,11 @@ def rising_alerts(readings: DataFrame, clock: str, order: list[str], block_on: s
     fall with a deadline cancels it; then last becomes the value.  Deadlines
     still armed at the end fire.
 
-    Table form: falls cut a key's readings into runs (a fall starts a new
-    run).  Within a run no deadline is cancelled except possibly the last,
-    by the fall that ends the run, and the armed times are the greedy chain
-    over the run's rise times: the first rise, then the first rise after each
-    deadline.  Output columns: ``arm_seq, id, armed_clock, fired_clock``.
+    Output columns: ``arm_seq, id, armed_clock, fired_clock``.
     """
-    src = readings.where(has_temperature()).select("seq", "id", "temperature", clock, *[
-        c for c in order if c not in ("seq", clock)])
-    df, o = ordered.prepare(src, ["id"], order, block_on=block_on, blocks=blocks)
-    df = ordered.with_previous(df, o, {"_prev": "temperature"})
-    prev = F.coalesce(F.col("_prev"), F.lit(initial_last))
-    df = df.withColumn("_rise", F.col("temperature") > prev).withColumn("_fall", F.col("temperature") < prev)
-    df = ordered.with_running(df, o, "_run", F.col("_fall").cast("long"), "sum")
-
-    # A fall closes the run before its own.
-    runs = df.where("_rise or _fall").groupBy("id", (F.col("_run") - F.col("_fall").cast("long")).alias("_run")).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_rise"), F.struct(F.col(clock).alias("c"), F.col("seq").alias("s"))))
-                     ).alias("_rises"),
-        F.min(F.when(F.col("_fall"), F.col(clock))).alias("_end"))
-
-    empty = F.array().cast("array<struct<c:bigint,s:bigint>>")
-    start = F.struct(empty.alias("arms"), F.lit(None).cast("long").alias("deadline"))
-    chain = F.aggregate(
-        "_rises", start,
-        lambda acc, r: F.when(
-            acc["deadline"].isNull() | (r["c"] > acc["deadline"]),
-            F.struct(F.concat(acc["arms"], F.array(r)).alias("arms"),
-                     (r["c"] + F.lit(interval)).alias("deadline")),
-        ).otherwise(acc),
-    )
-    runs = runs.where(F.size("_rises") > 0).withColumn("_chain", chain)
-    cancelled = F.col("_end").isNotNull() & (F.col("_end") <= F.col("_chain.deadline"))
-    fired = F.when(cancelled, F.slice("_chain.arms", 1, F.size("_chain.arms") - 1)).otherwise(F.col("_chain.arms"))
-    return runs.select("id", F.explode(fired).alias("_a")).select(
-        F.col("_a.s").alias("arm_seq"), "id",
-        F.col("_a.c").alias("armed_clock"), (F.col("_a.c") + F.lit(interval)).alias("fired_clock"))
+    runs, o = with_runs(readings, clock, order, block_on, initial_last, blocks)
+    return fired_deadlines(runs, o, clock, interval).select(
+        F.col("seq").alias("arm_seq"), "id", F.col("clock").alias("armed_clock"), (F.col("clock") + F.lit(interval)).alias("fired_clock"))
 
 
 def rising_alerts_processing_time(readings: DataFrame, interval_seconds: int = 10,

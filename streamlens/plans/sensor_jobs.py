@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.registered import java_string_hash, register_functions
 from streamlens.functions.text import java_split, utf16_length
-from streamlens.operators import alerts, lateness, partitioning, readings as rd, running, summaries, watermark, windows
+from streamlens.operators import alerts, boards, lateness, partitioning, readings as rd, rises, running, summaries, watermark, windows
 from streamlens.session import new_work_dir
 from streamlens.sinks.files import write_outputs
-from streamlens.sources.tables import readings
+from streamlens.sources.tables import read_table, readings, sensor_temp
 
 
 def _once(spark: SparkSession, base: str) -> DataFrame:
@@ -244,10 +244,25 @@ def rising_alerts_event_time(spark: SparkSession, base: str) -> DataFrame:
     return alerts.rising_alerts_event_time(readings(spark, base), 10)
 
 
+def heating_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Each furnace's heating runs, with the lasting-rise warnings raised in them."""
+    return rises.heating_runs(read_table(spark, base, "furnace_readings"))
+
+
 def keyed_timer_ticks(spark: SparkSession, base: str) -> DataFrame:
     return alerts.timer_ticks(readings(spark, base), 5)
 
 
+# Reports ---------------------------------------------------------------------
+
+def hottest_sensors_sliding(spark: SparkSession, base: str) -> DataFrame:
+    return boards.hottest_sensors(readings(spark, base))
+
+
+def sensor_store_audit(spark: SparkSession, base: str) -> DataFrame:
+    return boards.audit_store(readings(spark, base), sensor_temp(spark, base))
+
+
 # Summaries -------------------------------------------------------------------
 
 def approx_distinct_sensors_per_hour(spark: SparkSession, base: str) -> DataFrame:

@@ -21,6 +21,7 @@ SENSOR_TEMP = "id string, temp double"
 
 SCHEMAS = {
     "readings": READINGS,
+    "furnace_readings": READINGS,
     "sensor_lines": SENSOR_LINES,
     "sensor_messages": SENSOR_MESSAGES,
     "text_lines": TEXT_LINES,

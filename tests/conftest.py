@@ -7,7 +7,7 @@ import pytest
 
 from streamlens.session import build_session
 
-TABLES = ("readings", "sensor_lines", "sensor_messages", "text_lines", "sensor_temp")
+TABLES = ("readings", "sensor_lines", "sensor_messages", "text_lines", "sensor_temp", "furnace_readings")
 
 
 def data_dir(scale: str) -> str:
