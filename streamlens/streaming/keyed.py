@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from streamlens.operators.alerts import SMALLEST_POSITIVE_DOUBLE
 from streamlens.operators.readings import has_temperature
-from streamlens.session import ship_package
+from streamlens.session import prepare_session, ship_package
 from streamlens.streaming.batches import run_to_end
 
 COUNTED = "seq bigint, id string, n bigint, temperature double, prev_temperature double, alert boolean"
@@ -76,7 +76,7 @@ def running_readings(stream: DataFrame, threshold: float = 10.0) -> DataFrame:
 
     The previous temperature is the latest that is neither null nor NaN.
     """
-    ship_package(stream.sparkSession)
+    ship_package(prepare_session(stream.sparkSession))  # state processors need the RocksDB store
     nan = F.coalesce(F.isnan("temperature"), F.lit(False)).alias("nan")
     found = stream.select("seq", "id", "temperature", nan).groupBy("id").transformWithStateInPandas(
         RunningReadings(threshold), COUNTED + ", nan boolean", "Append", "None")
@@ -143,7 +143,7 @@ def sensor_alerts(stream: DataFrame, threshold: float = 10.0, interval_seconds:
 
     ``delay`` is how long a deadline waits for readings that arrived at the same moment.
     """
-    ship_package(stream.sparkSession)
+    ship_package(prepare_session(stream.sparkSession))  # state processors need the RocksDB store
     readings = stream.withWatermark("arrived_at", delay).where(has_temperature())
     return readings.select("seq", "id", "temperature", "arrived_at", F.unix_micros("arrived_at").alias("clock")) \
                    .groupBy("id").transformWithStateInPandas(
@@ -173,7 +173,7 @@ def ticks(kind: str, seq: pd.Series | None, key: str, at: pd.Series, value: int)
 
 def timer_ticks(stream: DataFrame, delay_seconds: int = 5) -> DataFrame:
     """One row for each reading, and one for each timer of a sensor that has fired."""
-    ship_package(stream.sparkSession)
+    ship_package(prepare_session(stream.sparkSession))  # state processors need the RocksDB store
     readings = stream.withWatermark("arrived_at", "1 second")
     return readings.select("seq", "id", "arrived_at", F.unix_millis("arrived_at").alias("clock")).groupBy("id") \
                    .transformWithStateInPandas(TimerTicks(delay_seconds * 1000), TICKS, "Append", "EventTime")
