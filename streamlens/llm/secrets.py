@@ -15,6 +15,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.arrays import blocks, once, running, stretch
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -96,19 +98,19 @@ def candidates(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...]) ->
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """Leftmost non-overlapping matches that are long enough, in code points, end exclusive."""
     pattern = F.lit(rule.pattern)
-    whole, value = F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    places = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
     none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)")
+    matches = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
+                           F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
+                           F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["whole"]), F.lit(0))
-        one = F.array(F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= rule.least, F.concat(state["spans"], one))
-                        .otherwise(state["spans"]).alias("spans"))
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["whole"]), F.lit(0)))
+        ends = F.zip_with(found, running(lengths, lambda a, b: a + b), lambda x, end: F.struct(
+            (end - F.length(x["whole"])).alias("start"), end.alias("end"), F.length(x["value"]).alias("size")))
+        return F.transform(F.filter(ends, lambda x: x["size"] >= rule.least), lambda x: F.struct(
+            x["start"].alias("start"), F.lit(order).alias("rank"), x["end"].alias("end"), F.lit(rule.kind).alias("kind")))
 
-    found = F.aggregate(places, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
+    return F.when(F.regexp_like(text, pattern), once(matches, placed)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "secrets",
@@ -130,14 +132,15 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", into:
 
 def redacted(text: str = "text", secrets: str = "secrets", mark: str = "[SECRET]") -> Column:
     """The text with each secret, or run of overlapping secrets, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, x: Column) -> Column:
-        gap = F.substring(F.col(text), state["at"] + 1, x["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"),
-                        F.when(x["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark)))
-                        .otherwise(state["out"]).alias("out"))
-
-    rest = F.aggregate(F.col(secrets), start, step,
-                       lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, rest).otherwise(F.col(text))
+    size = 1000
+
+    def masked(x: Column) -> Column:
+        """From the text in blocks and the furthest end before each secret, and after the last."""
+        gaps = F.zip_with(F.col(secrets), F.slice(x["before"], 1, F.size(secrets)), lambda s, at: F.when(
+            s["start"] >= at, F.concat(stretch(x["text"], size, at, s["start"] - at), F.lit(mark))).otherwise(""))
+        last = F.element_at(x["before"], -1)
+        return F.concat(F.array_join(gaps, ""), stretch(x["text"], size, last, F.length(text) - last))
+
+    ends = running(F.transform(secrets, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    parts = F.struct(blocks(F.col(text), size).alias("text"), F.concat(F.array(F.lit(0)), ends).alias("before"))
+    return F.when(F.size(secrets) > 0, once(parts, masked)).otherwise(F.col(text))
