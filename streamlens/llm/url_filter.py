@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.components import stored
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _VERDICT = "verdict="
 
@@ -59,17 +61,39 @@ def tokens() -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda w: ~F.regexp_like(w, F.lit(r":[0-9]*$")))))
 
 
+def telling_tokens(labelled: DataFrame) -> DataFrame:
+    """``token``, how many URLs have it (``urls``), and its ``verdict``, null where they disagree.
+
+    Tokens that always come together say the same, so only the first of them stays.
+    """
+    sets = labelled.groupBy("tokens", "verdict").agg(F.count("*").alias("urls"))
+    found = sets.select(F.explode("tokens").alias("token"), F.xxhash64("tokens", "verdict").alias("set"), "verdict", "urls") \
+                .groupBy("token").agg(F.bit_xor("set").alias("sets"), F.sum("urls").alias("urls"),
+                                      F.min("verdict").alias("verdict"), F.max("verdict").alias("other"))
+    return found.groupBy("sets", "urls", "verdict", "other").agg(F.min("token").alias("token")) \
+                .select("token", "urls", F.when(F.col("verdict") == F.col("other"), F.col("verdict")).alias("verdict"))
+
+
 def mined_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.8) -> DataFrame:
     """Token combinations that predict a verdict, from columns ``tokens`` and ``verdict``.
 
     Returns ``id``, ``needs`` (the tokens), ``verdict``, ``confidence`` and ``support``.
+    A token whose URLs all have one verdict is a rule by itself.  No combination with it
+    can be surer or have more support, so FP-growth combines only the other tokens: the
+    words of a long path that many URLs share would else give a rule for each subset.
     """
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
+    total = labelled.count()
+    frequent = stored(telling_tokens(labelled).where(F.col("urls") >= support * total), "tokens")
+    alone = frequent.where("verdict is not null").select(
+        F.array("token").alias("needs"), "verdict", F.lit(1.0).alias("confidence"), (F.col("urls") / total).alias("support"))
+    # At most the mean number of tokens in a URL over ``support``.
+    mixed = frequent.where("verdict is null").agg(F.collect_set("token")).scalar()
+    items = labelled.select(F.concat(F.array_intersect("tokens", mixed), F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
-    return rules.where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT))
-                       & ~F.exists("antecedent", lambda t: F.startswith(t, F.lit(_VERDICT)))) \
-                .select(F.xxhash64(F.array_sort("antecedent"), "consequent").alias("id"), F.col("antecedent").alias("needs"),
-                        F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 100).alias("verdict"), "confidence", "support")
+    combined = rules.where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT))) \
+                    .select(F.array_sort("antecedent").alias("needs"),
+                            F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 100).alias("verdict"), "confidence", "support")
+    return alone.union(combined).select(F.xxhash64("needs", "verdict").alias("id"), "*")
 
 
 def match(sets: DataFrame, rules: DataFrame) -> DataFrame:
