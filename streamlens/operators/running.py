@@ -68,6 +68,19 @@ def changelog(counts: DataFrame) -> DataFrame:
     return counts.select("seq", "id", F.inline(msgs)).select("seq", "is_add", "id", "cnt")
 
 
+def level_counts(moves: DataFrame, before: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Sensors per level as withdraw and add messages, from moves between levels.
+
+    ``moves`` has ``seq``, ``old_level`` (null for a sensor's first one) and ``level``;
+    ``before`` the ``sensors`` per ``level`` ahead of the first move.
+    """
+    steps = moves.selectExpr("seq", "stack(2, level, 1, old_level, -1) AS (level, step)")
+    df, o = ordered.prepare(steps, ["level"], ["seq"], blocks=blocks)
+    now = ordered.with_running(df, o, "now", F.col("step"), "sum").join(F.broadcast(before), "level", "left")
+    counts = now.withColumn("now", F.expr("now + coalesce(sensors, 0)")).drop("sensors")
+    return counts.selectExpr("seq", "level", "stack(2, false, now - step, true, now) AS (is_add, sensors)").where("sensors > 0")
+
+
 def retract_changelog_counts(readings: DataFrame, blocks: int | None = None) -> DataFrame:
     """The per-key count as add and withdraw messages, one step per reading."""
     return changelog(keyed_running_count(readings, blocks=blocks))

@@ -88,6 +88,19 @@ def sensor_alert_stream(spark: SparkSession, base: str, parts: int = 2) -> DataF
     return spark.read.schema(keyed.ALERTS).parquet(f"{work}/alerts").union(keyed.open_deadlines(spark, f"{work}/checkpoint"))
 
 
+def silent_sensor_alerts(spark: SparkSession, base: str, limit_seconds: int = 60, parts: int = 2) -> DataFrame:
+    """Sensors that sent nothing for ``limit_seconds``, with the time of their return if there was one."""
+    work = _replayed(spark, base, "readings", parts, lambda stream, work, saved: keyed.append_to(
+        keyed.silent_sensors(stream, limit_seconds), f"{work}/alerts", saved, "silent_sensors"))
+    return keyed.silences(spark, f"{work}/alerts", f"{work}/checkpoint", limit_seconds)
+
+
+def sensor_level_changelog(spark: SparkSession, base: str, parts: int = 2) -> DataFrame:
+    """Every change of the number of sensors that read high and that read low."""
+    work = _replayed(spark, base, "readings", parts, jobs.level_changelog)
+    return read_batches(spark, f"{work}/changelog", "seq bigint, level string, is_add boolean, sensors bigint")
+
+
 def live_sensor_table(spark: SparkSession, base: str, parts: int = 2) -> DataFrame:
     """One current row per sensor of the readings in the message log."""
     found = []

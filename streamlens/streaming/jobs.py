@@ -18,7 +18,8 @@ from streamlens.functions.text import render_reading
 from streamlens.operators import ingest, running, watermark, words
 from streamlens.operators.readings import has_temperature
 from streamlens.sinks.payloads import csv_line
-from streamlens.streaming.batches import read_batches, run_to_end, write_batch
+from streamlens.streaming import keyed
+from streamlens.streaming.batches import batch_path, read_batches, run_to_end, write_batch
 from streamlens.streaming.merged import MergedTable, named
 
 
@@ -91,6 +92,26 @@ def relay_csv_filter(stream: DataFrame, out: str, checkpoint: str, sensor: str =
     run_to_end(_start(stream, batch, checkpoint, "relay_csv_filter"), timeout)
 
 
+def level_changelog(stream: DataFrame, work: str, checkpoint: str, threshold: float = 30.0) -> None:
+    """Add every change of the number of sensors per level to the table ``work/changelog``.
+
+    A batch's moves are written to ``work/moves`` first, so that the state behind them is
+    read once however often they are used.
+    """
+    spark = stream.sparkSession
+    levels = MergedTable(spark, os.path.join(work, "levels"), "level string, sensors bigint", ["level"], {"sensors": "sum(sensors)"})
+    moved = os.path.join(work, "moves")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, moved, batch_id)
+        moves = spark.read.schema(keyed.MOVES).parquet(batch_path(moved, batch_id))
+        write_batch(running.level_counts(moves, levels.before(batch_id)), os.path.join(work, "changelog"), batch_id)
+        left = moves.where("old_level is not null").selectExpr("old_level level", "-1L sensors")
+        levels.add(moves.selectExpr("level", "1L sensors").union(left), batch_id)
+
+    run_to_end(_start(keyed.level_moves(stream, threshold), batch, checkpoint, "level_changelog"))
+
+
 @dataclass(frozen=True)
 class WindowFigures:
     """What a window job computes, as SQL: columns from readings, how partial columns merge, and the final columns."""

@@ -23,6 +23,8 @@ from streamlens.streaming.batches import run_to_end
 
 COUNTED = "seq bigint, id string, n bigint, temperature double, prev_temperature double, alert boolean"
 ALERTS = "kind string, seq bigint, id string, alert_at timestamp, prev_temperature double, temperature double"
+SILENCES = "last_seq bigint, id string, last_seen timestamp, silent_at timestamp, back_at timestamp"
+MOVES = "seq bigint, old_level string, level string"
 TICKS = "kind string, seq bigint, id string, at timestamp, value int"
 
 
@@ -150,6 +152,74 @@ def sensor_alerts(stream: DataFrame, threshold: float = 10.0, interval_seconds:
                        SensorAlerts(threshold, interval_seconds * 1_000_000), ALERTS, "Append", "EventTime")
 
 
+class SilentSensors(InOrder):
+    """Raises an alert when a sensor's limit has passed without a reading, and again with the time of its return."""
+
+    STATE = "seq bigint, clock bigint"
+
+    def __init__(self, limit: int):
+        self.limit = limit
+
+    def step(self, key, rows, before):
+        seq, clock = before or (None, None)
+        last = pd.DataFrame({"seq": rows["seq"].shift(), "seen": rows["clock"].shift(), "back": rows["clock"]}).astype("Int64")
+        if before is None:
+            last = last.iloc[1:]
+        else:
+            last.loc[0, ["seq", "seen"]] = before
+            self.handle.deleteTimer(due(clock + self.limit))
+        latest = int(rows["clock"].iloc[-1])
+        self.handle.registerTimer(due(latest + self.limit))
+        return self.rows(key, last[last["back"] > last["seen"] + self.limit]), (latest,)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        seq, clock = self.state.get()
+        if due(clock + self.limit) <= expiredTimerInfo.getExpiryTimeInMs():
+            yield self.rows(key[0], pd.DataFrame({"seq": [seq], "seen": [clock], "back": [None]}).astype("Int64"))
+
+    def rows(self, key: str, found: pd.DataFrame) -> pd.DataFrame:
+        def time(micros: pd.Series) -> pd.Series:
+            return pd.to_datetime(micros, unit="us", utc=True)
+
+        return pd.DataFrame({"last_seq": found["seq"], "id": key, "last_seen": time(found["seen"]),
+                             "silent_at": time(found["seen"] + self.limit), "back_at": time(found["back"])})
+
+
+def silent_sensors(stream: DataFrame, limit_seconds: int = 60, delay: str = "1 second") -> DataFrame:
+    """Alerts for sensors that have sent nothing for ``limit_seconds``, on the arrival clock.
+
+    An alert comes without ``back_at`` once other sensors' readings show that the limit has
+    passed, and once more with it when the sensor reports again; ``silences`` joins the two.
+    """
+    ship_package(prepare_session(stream.sparkSession))  # state processors need the RocksDB store
+    return stream.withWatermark("arrived_at", delay).select("seq", "id", "arrived_at", F.unix_micros("arrived_at").alias("clock")) \
+                 .groupBy("id").transformWithStateInPandas(
+                     SilentSensors(limit_seconds * 1_000_000), SILENCES, "Append", "EventTime")
+
+
+class LevelMoves(InOrder):
+    """Finds the readings that give a sensor its first or another level."""
+
+    STATE = "seq bigint, level string"
+
+    def __init__(self, threshold: float):
+        self.threshold = threshold
+
+    def step(self, key, rows, before):
+        level = (rows["temperature"] > self.threshold).map({True: "high", False: "low"}).astype(object)
+        old = level.shift()
+        old.iloc[0] = before and before[1]
+        moves = pd.DataFrame({"seq": rows["seq"], "old_level": old, "level": level})
+        return moves[level != old], (level.iloc[-1],)
+
+
+def level_moves(stream: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """Each reading that gives its sensor another level than before: high above ``threshold``, otherwise low."""
+    ship_package(prepare_session(stream.sparkSession))  # state processors need the RocksDB store
+    return stream.where(has_temperature()).select("seq", "id", "temperature").groupBy("id").transformWithStateInPandas(
+        LevelMoves(threshold), MOVES, "Append", "None")
+
+
 class TimerTicks(InOrder):
     """Emits 1 for each reading, and 10 when a timer set some time after its arrival fires."""
 
@@ -197,6 +267,22 @@ def open_deadlines(spark: SparkSession, checkpoint: str) -> DataFrame:
         F.lit(None).cast("double").alias("temperature"))
 
 
+def silences(spark: SparkSession, alerts: str, checkpoint: str, limit_seconds: int = 60) -> DataFrame:
+    """One row per silence, from the alerts and saved state of a stopped ``silent_sensors`` job.
+
+    The clock ends at the latest arrival of any sensor.  Alerts due by then whose timers
+    still waited for readings of the same moment are added.
+    """
+    state = spark.read.format("statestore").option("stateVarName", "state").load(checkpoint) \
+                 .select(F.col("value.seq").alias("last_seq"), F.col("key.id").alias("id"), F.col("value.clock").alias("clock"))
+    due_at = F.col("clock") + limit_seconds * 1_000_000
+    waiting = state.join(F.broadcast(state.agg(F.max("clock").alias("now"))), due_at <= F.col("now")).select(
+        "last_seq", "id", F.timestamp_micros("clock").alias("last_seen"), F.timestamp_micros(due_at).alias("silent_at"),
+        F.lit(None).cast("timestamp").alias("back_at"))
+    return spark.read.schema(SILENCES).parquet(alerts).union(waiting) \
+                .groupBy("last_seq", "id", "last_seen", "silent_at").agg(F.max("back_at").alias("back_at"))
+
+
 def open_timers(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Timers of a stopped ``timer_ticks`` job that have not fired yet, as the rows they will give."""
     timers = spark.read.format("statestore").option("readRegisteredTimers", "true").load(checkpoint)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import alerts, running, watermark, windows
 from streamlens.plans import stream_jobs
+from streamlens.plans.reference import reference_sql
 from streamlens.sources import landed
 from streamlens.sources.replay import landed_stream, replay
 from streamlens.sources.tables import READINGS, SENSOR_MESSAGES, readings, sensor_messages
 from streamlens.streaming import jobs, keyed
 from streamlens.streaming.batches import read_batches
 from streamlens.streaming.merged import MergedTable
-from tests.conftest import _close, _key, _norm, data_dir
+from tests.conftest import _close, _key, _norm, assert_same_rows, data_dir, duck
 
 
 def rows(df):
@@ -94,6 +95,32 @@ def test_timers_fire_without_new_input(spark, tmp_path):
     assert rows(fired.union(keyed.open_timers(spark, str(tmp_path / "saved")))) == rows(alerts.timer_ticks(table))
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_silences_and_level_changes_do_not_depend_on_batches(spark, parts):
+    base = data_dir("odd")
+    for job in (stream_jobs.silent_sensor_alerts, stream_jobs.sensor_level_changelog):
+        assert_same_rows(job(spark, base, parts=parts), duck(base), reference_sql(job.__name__))
+
+
+def test_silence_is_told_before_the_sensor_returns(spark, tmp_path):
+    # Made-up arrivals, in seconds: "a" is silent from 0 on and returns at 200, "b" reports all the time.
+    arrivals = [("a", 0), *[("b", t) for t in range(0, 151, 50)], ("a", 200), ("b", 200), ("b", 260)]
+    table = spark.createDataFrame([(i, *x) for i, x in enumerate(arrivals)], "seq bigint, id string, t bigint").select(
+        "seq", "id", F.col("t").alias("timestamp"), F.lit(None).cast("double").alias("temperature"), F.timestamp_seconds(F.col("t") + 10 ** 9).alias("arrived_at"))
+    told = []
+
+    def run(stream, work, saved):
+        keyed.append_to(keyed.silent_sensors(stream), work + "/alerts", saved, "silences")
+        found = keyed.silences(spark, work + "/alerts", saved).select("id", *[F.unix_seconds(c) - 10 ** 9 for c in ("last_seen", "silent_at", "back_at")])
+        told.append((spark.read.parquet(work + "/alerts").count(), sorted(map(tuple, found.collect()))))
+
+    for part in (table.where("t < 200"), table.where("t >= 200")):
+        replay(part.select(*[c.split()[0] for c in READINGS.split(", ")]), str(tmp_path / "landing"), "seq", 1, lambda: run(
+            landed_stream(spark, str(tmp_path / "landing"), READINGS), str(tmp_path), str(tmp_path / "saved")))
+    assert told[0] == (1, [("a", 0, 60, None)])
+    assert told[1][1] == [("a", 0, 60, 200), ("a", 200, 260, None)]
+
+
 def test_live_table_ignores_records_that_are_read_again(spark, tmp_path):
     table = sensor_messages(spark, data_dir("sf0.001"))
     found = []
