@@ -5,8 +5,10 @@ decomposition of the TF-IDF matrix of all passages, whose sums Spark gathers in
 one pass, gives a small latent space.  Passages close to any piece of an item by
 cosine there are candidates.  A candidate counts when enough of the item's words
 follow in the same order (longest common subsequence), its answer included.
-Places that hold too few of an item's words to pass that last test are not
-compared with its pieces.
+
+Close vectors are found by the sides of random planes that they lie on, so a passage
+is compared with few pieces however many items there are.  Equal passages always meet;
+for altered ones each table and each piece of the item is another chance.
 
 Only words of the items have columns in the matrix: the others have weight zero
 in every query.
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.tables import text_blocks
 
-#: Words counted together when places for an item are looked for.
-GROUP = 8
+#: Tables in which close vectors meet, each keyed by the sides of 16 random planes.
+TABLES = 4
 _SPACES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -35,25 +37,41 @@ def words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(_SPACES).split()
 
 
+@dataclass
+class Pieces:
+    """The pieces of one width, from every word of the items on, and tables of their places by key."""
+
+    width: int
+    item: np.ndarray
+    offset: np.ndarray  # words of the item before the piece
+    vectors: np.ndarray  # unit latent vectors
+    order: np.ndarray  # for each table the pieces by key
+    first: np.ndarray  # for each table and key its first place in ``order``
+
+
 @dataclass
 class LatentIndex:
     """Benchmark items in the latent space of the corpus."""
 
     names: list
     vocabulary: dict[bytes, int]
-    terms: np.ndarray  # latent vector of each vocabulary word, times its weight
+    terms: np.ndarray  # latent vector of each vocabulary word, times its weight; the last row, zero, is for other words
     items: list[np.ndarray]  # word numbers
     widths: list[int]  # words in a passage compared with each item
-    pieces: list[np.ndarray]  # unit latent vectors of each item's pieces, one from every word on
+    pieces: list[Pieces]
+    planes: np.ndarray
     cosine: float
     share: float
 
 
-def numbered(texts: list[str], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of all texts in a row (-1: not in the vocabulary) and where each text starts."""
+def numbered(texts: list[str], vocabulary: dict[bytes, int], gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of all texts in a row (-1: not in the vocabulary) and where each text starts.
+
+    ``gap`` numbers -1 follow each text.
+    """
     split = [words(t) for t in texts]
-    starts = np.cumsum([0, *map(len, split)])
-    ids = np.empty(starts[-1], np.int32)
+    starts = np.cumsum([0, *(len(own) + gap for own in split)])
+    ids = np.full(starts[-1], -1, np.int32)
     for at, own in zip(starts, split):
         ids[at:at + len(own)] = np.fromiter(map(vocabulary.get, own, repeat(-1)), np.int32, len(own))
     return ids, starts
@@ -123,9 +141,32 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 
 def passages(latent: np.ndarray, width: int) -> np.ndarray:
-    """Unit latent vectors of the passages of ``width`` words that start at each word, from the words' own vectors."""
-    total = np.concatenate([np.zeros((1, latent.shape[1])), np.cumsum(latent, axis=0, dtype=float)])
-    return unit(total[width:] - total[:-width]).astype(np.float32)
+    """Sums of the vectors of ``width`` words from each word on; equal words give the very same sum anywhere."""
+    if width == 1:
+        return latent
+    half = width // 2
+    left = passages(latent, half)
+    right = left if width == 2 * half else passages(latent, width - half)
+    return left[:len(latent) - width + 1] + right[half:]
+
+
+def keys(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """One 16-bit key for each vector and table."""
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.uint16)
+
+
+def cut_items(items: list[np.ndarray], widths: list[int], terms: np.ndarray, planes: np.ndarray) -> list[Pieces]:
+    found = []
+    for width in sorted(set(widths)):
+        own = [i for i, w in enumerate(widths) if w == width]
+        sums = [passages(terms[items[i]], width) for i in own]
+        vectors = np.concatenate(sums)
+        key = keys(vectors, planes).T
+        found.append(Pieces(
+            width, np.repeat(own, [len(x) for x in sums]), np.concatenate([np.arange(len(x)) for x in sums]), unit(vectors),
+            np.argsort(key, axis=1, kind="stable").astype(np.int32),
+            np.array([np.searchsorted(np.sort(k), np.arange(2 ** 16 + 1)) for k in key], np.int32)))
+    return found
 
 
 def piece_width(length: int, most: int) -> int:
@@ -152,9 +193,10 @@ def build_index(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         vocabulary = {w: i for i, w in enumerate(sorted(set().union(*own)))}
         items = [np.array([vocabulary[w] for w in x], np.int32) for x in own]
         _, terms = latent_terms(sketch(docs, text, vocabulary, width, rank, seed=17), rank, seed=17)
+        terms = np.vstack([terms, np.zeros(terms.shape[1], np.float32)])
         widths = [piece_width(len(x), width) for x in items]
-        pieces = [passages(terms[x], w) for x, w in zip(items, widths)]
-        return LatentIndex(list(names), vocabulary, terms, items, widths, pieces, cosine, share)
+        planes = np.random.default_rng(17).normal(size=(terms.shape[1], 16 * TABLES)).astype(np.float32)
+        return LatentIndex(list(names), vocabulary, terms, items, widths, cut_items(items, widths, terms, planes), planes, cosine, share)
 
     for name, t in benchmark.select(item, item_text).toLocalIterator():
         if t and words(t):
@@ -180,77 +222,88 @@ def common_length(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def slack(index: LatentIndex, i: int) -> int:
-    """Words before and after an item's place that the check of their order reads too."""
-    return index.widths[i] // 4 + 1 + len(index.items[i]) // 6
-
-
-def possible_places(index: LatentIndex, ids: np.ndarray, slab: int = 256, rows: int = 1024) -> Iterator[tuple[int, int, int]]:
-    """Item, start and end of every stretch of words that may pass the check of their order.
-
-    The words in order are at most the words in common, so no stretch left out could pass.
+def close_passages(index: LatentIndex, ids: np.ndarray, block: int = 1 << 13) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Passages close to a piece of an item: their first words, the items, the words before the piece, and the cosines."""
+    most = max(index.widths)
+    for at in range(0, len(ids), block):
+        latent = np.take(index.terms, ids[at:at + block + most - 1], axis=0, mode="wrap")
+        known = np.cumsum(np.concatenate([[0], ids[at:at + block + most - 1] >= 0]))
+        for own in index.pieces:
+            if len(latent) < own.width:
+                continue
+            # Words that no item has count as well: with many of them no cosine reaches the limit.
+            held = (known[own.width:] - known[:-own.width])[:block]
+            rows = np.flatnonzero((held >= index.cosine * own.width) & (ids[at:at + len(held)] >= 0))
+            sums = passages(latent, own.width)[rows]
+            near_rows, near_pieces = [], []
+            for key, order, first in zip(keys(sums, index.planes).T, own.order, own.first):
+                start = first[key]
+                held = first[1:][key] - start
+                hit = np.flatnonzero(held)
+                held = held[hit]
+                place = np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held)
+                near_rows.append(np.repeat(hit, held))
+                near_pieces.append(order[np.repeat(start[hit], held) + place])
+            row, piece = np.concatenate(near_rows), np.concatenate(near_pieces)
+            cosine = np.einsum("ij,ij->i", unit(sums)[row], own.vectors[piece])
+            near = cosine >= index.cosine
+            row, piece = row[near], piece[near]
+            yield at + rows[row], own.item[piece], own.offset[piece], cosine[near]
+
+
+def with_enough_words(ids: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, least: np.ndarray,
+                      held: tuple[np.ndarray, np.ndarray], size: int) -> np.ndarray:
+    """Which stretches, from ``low`` to ``high``, have ``least`` words in common with their ``item``.
+
+    ``held`` lists item x size + word in order, and how often the item has the word:
+    repeats count at most that often.
     """
-    order = sorted(range(len(index.items)), key=lambda i: len(index.items[i]))
-    ids = np.append(ids, np.full(-len(ids) % GROUP, -1, np.int32))
-    for k in range(0, len(order), slab):
-        own = order[k:k + slab]
-        holds = np.zeros((len(index.vocabulary) + 1, len(own)), np.uint8)  # the last row is for word -1
-        for j, i in enumerate(own):
-            holds[index.items[i], j] = 1
-        least = np.array([np.ceil(index.share * len(index.items[i]) - 1e-9) for i in own], np.int32)
-        # Words are counted by groups; a stretch may start anywhere in the first.
-        groups = np.array([-(-(len(index.items[i]) + 2 * slack(index, i) + GROUP - 1) // GROUP) for i in own])
-        spans = [(int(w), *np.searchsorted(groups, [w, w + 1])) for w in np.unique(groups)]
-        block = max(rows, int(groups[-1]))
-        for at in range(0, len(ids) // GROUP, block):
-            held = np.take(holds, ids[GROUP * at:GROUP * (at + block + int(groups[-1]))], axis=0, mode="wrap")
-            held = np.ascontiguousarray((sum(held[j::GROUP] for j in range(GROUP))).T)
-            common = np.zeros((len(own), block + int(groups[-1]) + 1), np.int32)
-            size = held.shape[1] + 1
-            np.cumsum(held, axis=1, dtype=np.int32, out=common[:, 1:size])
-            common[:, size:] = common[:, size - 1:size]
-            for w, first, last in spans:
-                enough = common[first:last, w:w + block] - common[first:last, :block] >= least[first:last, None]
-                if not enough.any():
-                    continue
-                item, row = np.nonzero(enough)
-                new = np.flatnonzero((np.diff(row, prepend=-2) != 1) | (np.diff(item, prepend=-1) != 0))
-                for a, b in zip(new.tolist(), np.append(new[1:], len(row)).tolist()):
-                    yield own[first + item[a]], GROUP * int(at + row[a]), GROUP * int(at + row[b - 1] + w)
+    long = high - low
+    ends = np.cumsum(long)
+    word = ids[np.arange(long.sum()) - np.repeat(ends - long - low, long)]
+    wanted = np.repeat(item, long) * size + word
+    at = np.minimum(np.searchsorted(held[0], wanted), len(held[0]) - 1)
+    common = (word >= 0) & (held[0][at] == wanted)
+    total = np.concatenate([[0], np.cumsum(common)])
+    common &= np.repeat(total[ends] - total[ends - long] >= least, long)  # repeats only matter for these
+    pair, times = np.unique(np.repeat(np.arange(len(long)), long)[common] * len(held[0]) + at[common], return_counts=True)
+    stretch, at = np.divmod(pair, len(held[0]))
+    return np.flatnonzero(np.bincount(stretch, np.minimum(times, held[1][at]), len(long)) >= least)
 
 
 def leaks(index: LatentIndex, texts: list[str]) -> list[list[tuple[int, float, int]]]:
     """For each text its leaked items: number, share of the item's words found in order, and word offset."""
     found: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
-    ids, starts = numbered(texts, index.vocabulary)
-    terms = np.vstack([index.terms, np.zeros(index.terms.shape[1], np.float32)])  # the last row is for word -1
-    counts = [np.unique(x, return_counts=True) for x in index.items]
+    gap = max(index.widths)
+    ids, starts = numbered(texts, index.vocabulary, gap)
     seen = set()
-    for i, low, high in possible_places(index, ids):
-        item, width, around = index.items[i], index.widths[i], slack(index, i)
-        for d in range(int(np.searchsorted(starts, low, "right")) - 1, len(texts)):
-            if starts[d] >= high:
-                break
-            at, end = max(low, int(starts[d])), min(high, int(starts[d + 1]))
-            ordered = np.sort(ids[at:end])
-            held = np.searchsorted(ordered, counts[i][0], "right") - np.searchsorted(ordered, counts[i][0])
-            # Repeats count at most as often as the item has them.
-            if np.minimum(held, counts[i][1]).sum() < index.share * len(item) - 1e-9:
+    lengths, widths = np.array([len(x) for x in index.items]), np.array(index.widths)
+    size = len(index.vocabulary)
+    held = np.unique(np.concatenate([x.astype(np.int64) + i * size for i, x in enumerate(index.items)]), return_counts=True)
+    for word, item, offset, cosine in close_passages(index, ids):
+        # The closest first: of equal shares the first one's place is kept.
+        order = np.argsort(-cosine, kind="stable")
+        text, item, start = (np.searchsorted(starts, word, "right") - 1)[order], item[order], (word - offset)[order]
+        step = widths[item] // 4 + 1
+        place = (start - starts[text] + lengths[item]) // step
+        _, new = np.unique((text * len(lengths) + item << 32) + place, return_index=True)
+        new.sort()
+        text, item, start, place, step = text[new], item[new], start[new], place[new], step[new]
+        around = step + lengths[item] // 6
+        low = np.maximum(starts[text], start - around)
+        high = np.minimum(starts[text + 1] - gap, start + lengths[item] + around)
+        # The words in order are at most the words in common.
+        enough = with_enough_words(ids, low, high, item, index.share * lengths[item] - 1e-9, held, size)
+        for d, i, at, near, a, b in zip(*(x[enough].tolist() for x in (text, item, start, place, low, high))):
+            if (d, i, near) in seen:
                 continue
-            close = passages(np.take(terms, ids[at:end], axis=0, mode="wrap"), min(width, end - at)) @ index.pieces[i].T
-            row, piece = np.nonzero(close >= index.cosine)
-            # The closest first: of equal shares the first one's place is kept.
-            for k in np.argsort(-close[row, piece], kind="stable").tolist():
-                start = at + int(row[k]) - int(piece[k])
-                if (d, i, start // (width // 4 + 1)) in seen:
-                    continue
-                seen.add((d, i, start // (width // 4 + 1)))
-                part = ids[max(int(starts[d]), start - around):min(int(starts[d + 1]), start + len(item) + around)]
-                share = common_length(item, part) / len(item)
-                if share >= index.share and share > found[d].get(i, (0, 0))[0]:
-                    answer = item[-max(3, len(item) // 5):]
-                    if common_length(answer, part) >= 0.5 * len(answer):
-                        found[d][i] = (share, max(0, start - int(starts[d])))
+            seen.add((d, i, near))
+            own, part = index.items[i], ids[a:b]
+            share = common_length(own, part) / len(own)
+            if share >= index.share and share > found[d].get(i, (0, 0))[0]:
+                answer = own[-max(3, len(own) // 5):]
+                if common_length(answer, part) >= 0.5 * len(answer):
+                    found[d][i] = (share, max(0, at - int(starts[d])))
     return [[(i, *x) for i, x in sorted(f.items())] for f in found]
 
 
