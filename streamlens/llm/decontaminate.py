@@ -77,6 +77,14 @@ def numbered(texts: list[str], vocabulary: dict[bytes, int], gap: int = 0) -> tu
     return ids, starts
 
 
+def group_sums(table: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the table's ``rows`` from each place ``first`` to the next, a few thousand rows at once to stay in fast memory."""
+    ends = np.append(first, len(rows))
+    cuts = np.unique(np.append(np.searchsorted(first, np.arange(0, len(rows), 1 << 12)), len(first)))
+    return np.concatenate([np.add.reduceat(np.take(table, rows[ends[a]:ends[b]], axis=0), first[a:b] - first[a])
+                           for a, b in zip(cuts[:-1], cuts[1:])])
+
+
 def sketch(docs: DataFrame, text: str, vocabulary: dict[bytes, int], width: int, rank: int, seed: int) -> np.ndarray:
     """One row for each word: passages that hold it, then its row of (T'T) x a random matrix.
 
@@ -101,13 +109,13 @@ def sketch(docs: DataFrame, text: str, vocabulary: dict[bytes, int], width: int,
                 if not len(ids):
                     continue
                 first = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]]))
-                projected = np.add.reduceat(np.take(test, ids, axis=0), first)
+                projected = group_sums(test, ids, first)
                 row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(ids))))
                 order = np.argsort(ids, kind="stable")
                 ids, row = ids[order], row[order]
                 start = np.concatenate([[True], ids[1:] != ids[:-1]])
                 at = np.flatnonzero(start)
-                total[ids[at], 1:] += np.add.reduceat(np.take(projected, row, axis=0), at)
+                total[ids[at], 1:] += group_sums(projected, row, at)
                 new = start | np.concatenate([[True], row[1:] != row[:-1]])
                 total[:, 0] += np.bincount(ids[new], minlength=size)
         held = np.flatnonzero(total[:, 0])
