@@ -163,6 +163,13 @@ def test_user_average(spark, seven):
         assert math.isclose(got["sensor_1"], 35.925) and got["sensor_6"] == 15.4
 
 
+def test_only_large_keys_are_averaged_in_slices(spark):
+    from streamlens.functions.aggregates import with_slices
+    df = spark.range(1100).selectExpr("id AS seq", "if(id < 1000, 'large', concat('small_', id % 20)) AS id", "1D AS temperature")
+    slices = {r.id: r.n for r in with_slices(df, "id", 300).groupBy("id").agg(F.count_distinct("_slice").alias("n")).collect()}
+    assert slices.pop("large") == 4 and len(slices) == 20 and set(slices.values()) == {1}
+
+
 def test_parse_rule(spark):
     # Made-up landed lines covering the parse rule's edge cases.
     lines = ["a,1,2.0,x", "a,1", "a,1.5,2", " a , 7 ,\t-3e2\r", "b,+5,NaN", "c,5,nan", "d,99999999999999999999,1",
