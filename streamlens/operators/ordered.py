@@ -6,7 +6,8 @@ sends every row of a key to one task, which breaks down when a single key
 holds a large share of the data.
 
 Here quantiles of the ordering axis cut it into *blocks* of about equal row
-counts, one for each shuffle partition.  Windows run per ``(key, block)``;
+counts, one for each shuffle partition and more for large tables, so that the
+rows a task holds do not grow with the table.  Windows run per ``(key, block)``;
 each block is summarised by its last row; the summaries, one row per key and
 block, are combined over the earlier blocks of the same key (a small window);
 and the combined *carry* is joined back and folded into the in-block values.
@@ -24,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK = "_blk"
+#: Blocks of larger tables have about this many rows.
+BLOCK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,11 @@ class Ordering:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    partitions: int | None = None
+
+    def deal(self, df: DataFrame, *cols: str) -> DataFrame:
+        """Shuffle by ``cols``: into ``partitions``, or as Spark sees fit if there are none stated."""
+        return df.repartition(*([self.partitions] if self.partitions else []), *cols)
 
     @property
     def parts(self) -> list[str]:
@@ -79,8 +87,12 @@ def prepare(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     for k in keys:
         df = df.where(F.col(k).isNotNull())
-    o = Ordering(tuple(keys), tuple(order))
-    df = with_blocks(df, block_on or order[0], blocks).repartition(*o.parts)
+    partitions = None
+    if blocks is None and (rows := df.count()) > BLOCK_ROWS:
+        # Spark would merge partitions that are small when compressed, and sort all of their rows at once.
+        blocks = partitions = max(-(-rows // BLOCK_ROWS), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    o = Ordering(tuple(keys), tuple(order), partitions)
+    df = o.deal(with_blocks(df, block_on or order[0], blocks), *o.parts)
     return (df.dropDuplicates([*o.parts, unique]) if unique else df), o
 
 

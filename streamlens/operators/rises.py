@@ -53,7 +53,7 @@ def fired_deadlines(runs: DataFrame, o: ordered.Ordering, clock: str, interval:
     # A fall belongs to the stretch before it, which it ends.
     steps = df.where("(_rise or _fall) and _stretch > 0").select(
         "id", "_stretch", *o.order, F.col("_run").alias("run"), F.col("seq").alias("_seq"), F.col(clock).alias("_at"), "_rise")
-    steps = steps.repartition("id", "_stretch").sortWithinPartitions("id", "_stretch", *o.order)
+    steps = o.deal(steps, "id", "_stretch").sortWithinPartitions("id", "_stretch", *o.order)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch, armed, found = None, None, []

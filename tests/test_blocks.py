@@ -4,10 +4,12 @@ Runs each order-dependent operator on the odd-rows tables (nulls, copies,
 repeated keys) with many blocks, so hot keys span them, and with one.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.operators import alerts, ordered, running, watermark, windows, words
+from streamlens.operators import alerts, lateness, ordered, running, watermark, windows, words
 from streamlens.sources.tables import readings, text_lines
 from tests.conftest import _close, _key, _norm, data_dir
 
@@ -26,6 +28,8 @@ OPERATORS = {
     "count_window_min": lambda r, b: windows.count_window_min(r, 10, 2, blocks=b),
     "over_rows_count_avg": lambda r, b: windows.over_rows_count_avg(r, 2, blocks=b),
     "watermarks": lambda r, b: watermark.watermarks(r, 1, blocks=b),
+    "delay_report": lambda r, b: lateness.delay_report(r, blocks=b),
+    "incomplete_hours": lambda r, b: lateness.incomplete_hours(r, blocks=b),
     "late_readings": lambda r, b: watermark.late_readings(r, 15, 1, blocks=b),
     "on_time_window_max": lambda r, b: watermark.on_time_window_max(r, 15, 1, blocks=b),
 }
@@ -43,6 +47,24 @@ def test_blocked_equals_unblocked(spark, name):
     assert len(whole) == len(split) and all(_close(a, b) for a, b in zip(whole, split))
 
 
+#: Operators whose tasks hold few rows however large the table is.
+BOUNDED = [
+    "rising_event_time",
+]
+
+
+@pytest.mark.parametrize("name", BOUNDED)
+def test_large_tables_take_more_tasks(spark, monkeypatch, name):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 50, raising=False)
+    src = spark.range(600).selectExpr(
+        "id AS seq", "concat('sensor_', id % 7 % 3) AS id", "1700000000 + id * 3 AS timestamp",
+        "pmod(hash(id), 500) / 10D AS temperature", "timestamp_seconds(1700000000 + id * 3) AS arrived_at")
+    found = OPERATORS[name](src, None)
+    dealt = re.findall(r"RepartitionByExpression \[.*_blk#\d+\], (\d+)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert dealt and set(dealt) == {"12"}
+    assert rows(found) == rows(OPERATORS[name](src, 1))
+
+
 def test_running_word_count_blocked(spark):
     lines = text_lines(spark, data_dir("odd"))
     whole = rows(words.running_word_count(lines, blocks=1))
