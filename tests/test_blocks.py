@@ -50,6 +50,7 @@ def test_blocked_equals_unblocked(spark, name):
 #: Operators whose tasks hold few rows however large the table is.
 BOUNDED = [
     "rising_event_time",
+    "rising_processing_time",
 ]
 
 
