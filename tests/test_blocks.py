@@ -51,6 +51,7 @@ def test_blocked_equals_unblocked(spark, name):
 BOUNDED = [
     "rising_event_time",
     "rising_processing_time",
+    "count_window_min",
 ]
 
 
