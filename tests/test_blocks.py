@@ -52,6 +52,7 @@ BOUNDED = [
     "rising_event_time",
     "rising_processing_time",
     "count_window_min",
+    "sessions_processing_time",
 ]
 
 
