@@ -53,6 +53,7 @@ BOUNDED = [
     "rising_processing_time",
     "count_window_min",
     "sessions_processing_time",
+    "sessions_event_time",
 ]
 
 
