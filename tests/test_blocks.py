@@ -54,6 +54,7 @@ BOUNDED = [
     "count_window_min",
     "sessions_processing_time",
     "sessions_event_time",
+    "rolling_max_reading",
 ]
 
 
