@@ -55,6 +55,7 @@ BOUNDED = [
     "sessions_processing_time",
     "sessions_event_time",
     "rolling_max_reading",
+    "over_rows_count_avg",
 ]
 
 
