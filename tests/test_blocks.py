@@ -56,6 +56,7 @@ BOUNDED = [
     "sessions_event_time",
     "rolling_max_reading",
     "over_rows_count_avg",
+    "rolling_max_latest_time",
 ]
 
 
