@@ -57,6 +57,7 @@ BOUNDED = [
     "rolling_max_reading",
     "over_rows_count_avg",
     "rolling_max_latest_time",
+    "jump_alerts",
 ]
 
 
