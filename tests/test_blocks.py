@@ -58,6 +58,7 @@ BOUNDED = [
     "over_rows_count_avg",
     "rolling_max_latest_time",
     "jump_alerts",
+    "watermarks",
 ]
 
 
