@@ -59,6 +59,7 @@ BOUNDED = [
     "rolling_max_latest_time",
     "jump_alerts",
     "watermarks",
+    "on_time_window_max",
 ]
 
 
