@@ -60,6 +60,7 @@ BOUNDED = [
     "jump_alerts",
     "watermarks",
     "on_time_window_max",
+    "incomplete_hours",
 ]
 
 
