@@ -61,6 +61,7 @@ BOUNDED = [
     "watermarks",
     "on_time_window_max",
     "incomplete_hours",
+    "late_readings",
 ]
 
 
