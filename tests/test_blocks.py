@@ -62,6 +62,7 @@ BOUNDED = [
     "on_time_window_max",
     "incomplete_hours",
     "late_readings",
+    "delay_report",
 ]
 
 
