@@ -63,6 +63,7 @@ BOUNDED = [
     "incomplete_hours",
     "late_readings",
     "delay_report",
+    "keyed_running_count",
 ]
 
 
