@@ -64,6 +64,7 @@ BOUNDED = [
     "late_readings",
     "delay_report",
     "keyed_running_count",
+    "retract_changelog_counts",
 ]
 
 
