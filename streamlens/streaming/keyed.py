@@ -5,12 +5,16 @@ stopped, and how the input is split into micro-batches changes nothing.  Reading
 arrive in ``seq`` order; one whose ``seq`` was already seen is a replayed copy and is
 left out.  A task holds the readings that one sensor has in one micro-batch, which the
 source's batch limits keep small (``maxFilesPerTrigger``, ``maxBytesPerTrigger``).
+
+Most sensors send few readings in a batch, so what one call costs besides its readings
+decides how long a job takes: steps work on arrays and build a table only for output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +42,19 @@ class InOrder(StatefulProcessor):
         self.state = handle.getValueState("state", self.STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = self.state.get() if self.state.exists() else None
-        new = pd.concat(list(rows)).drop_duplicates("seq").sort_values("seq", ignore_index=True)
+        before = self.state.get()
+        frames = list(rows)
+        new = frames[0] if len(frames) == 1 else pd.concat(frames)
+        seq, first = np.unique(new["seq"].to_numpy(), return_index=True)
         if before is not None:
-            new = new[new["seq"] > before[0]]
-        if len(new):
-            out, after = self.step(key[0], new, before)
-            self.state.update((int(new["seq"].iloc[-1]), *after))
-            yield out
-
-    def step(self, key: str, rows: pd.DataFrame, before: tuple | None) -> tuple[pd.DataFrame, tuple]:
+            first = first[seq > before[0]]
+        if len(first):
+            out, after = self.step(key[0], new.take(first).reset_index(drop=True), before)
+            self.state.update((int(seq[-1]), *after))
+            if out is not None and len(out):
+                yield out
+
+    def step(self, key: str, rows: pd.DataFrame, before: tuple | None) -> tuple[pd.DataFrame | None, tuple]:
         raise NotImplementedError
 
     def close(self) -> None:
@@ -64,13 +71,12 @@ class RunningReadings(InOrder):
 
     def step(self, key, rows, before):
         _, n, last = before or (None, 0, None)
-        usable = rows["temperature"]
-        previous = usable.ffill().shift()
-        previous = previous if last is None else previous.fillna(last)
-        out = pd.DataFrame({"seq": rows["seq"], "id": key, "n": range(n + 1, n + 1 + len(rows)), "temperature": usable,
-                            "prev_temperature": previous, "alert": (usable - previous).abs() > self.threshold, "nan": rows["nan"]})
-        latest = usable.last_valid_index()
-        return out, (n + len(rows), last if latest is None else float(usable[latest]))
+        values = np.append(np.nan if last is None else last, rows["temperature"].to_numpy(float))
+        latest = values[np.maximum.accumulate(np.where(np.isnan(values), 0, np.arange(len(values))))]
+        out = pd.DataFrame({"seq": rows["seq"], "id": key, "n": np.arange(n + 1, n + 1 + len(rows)), "temperature": values[1:],
+                            "prev_temperature": latest[:-1], "alert": np.abs(values[1:] - latest[:-1]) > self.threshold,
+                            "nan": rows["nan"]})
+        return out, (n + len(rows), None if np.isnan(latest[-1]) else float(latest[-1]))
 
 
 def running_readings(stream: DataFrame, threshold: float = 10.0) -> DataFrame:
@@ -120,7 +126,7 @@ class SensorAlerts(InOrder):
                 self.handle.deleteTimer(due(timer))
             if deadline is not None:
                 self.handle.registerTimer(due(deadline))
-        return self.rows(found), (last, None if deadline is None else armed, deadline)
+        return self.rows(found) if found else None, (last, None if deadline is None else armed, deadline)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         seq, last, armed, deadline = self.state.get()
@@ -130,9 +136,14 @@ class SensorAlerts(InOrder):
 
     @staticmethod
     def rows(found: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame(found, columns=["kind", "seq", "id", "alert_at", "prev_temperature", "temperature"])
-        return out.astype({"prev_temperature": float, "temperature": float}).assign(
-            alert_at=pd.to_datetime(out["alert_at"], unit="us", utc=True))
+        kind, seq, key, at, last, value = zip(*found)
+        return pd.DataFrame({"kind": kind, "seq": seq, "id": key, "alert_at": times(np.array(at)),
+                             "prev_temperature": np.array(last, float), "temperature": np.array(value, float)})
+
+
+def times(micros: np.ndarray) -> pd.DatetimeIndex:
+    """Microseconds since 1970 as UTC timestamps."""
+    return pd.DatetimeIndex(micros.astype("datetime64[us]"), tz="UTC")
 
 
 def due(micros: int) -> int:
@@ -161,28 +172,23 @@ class SilentSensors(InOrder):
         self.limit = limit
 
     def step(self, key, rows, before):
-        seq, clock = before or (None, None)
-        last = pd.DataFrame({"seq": rows["seq"].shift(), "seen": rows["clock"].shift(), "back": rows["clock"]}).astype("Int64")
-        if before is None:
-            last = last.iloc[1:]
-        else:
-            last.loc[0, ["seq", "seen"]] = before
-            self.handle.deleteTimer(due(clock + self.limit))
-        latest = int(rows["clock"].iloc[-1])
+        seq, clock = rows["seq"].to_numpy(), rows["clock"].to_numpy()
+        if before is not None:
+            seq, clock = np.append(before[0], seq), np.append(before[1], clock)
+            self.handle.deleteTimer(due(before[1] + self.limit))
+        latest = int(clock[-1])
         self.handle.registerTimer(due(latest + self.limit))
-        return self.rows(key, last[last["back"] > last["seen"] + self.limit]), (latest,)
+        at = np.flatnonzero(np.diff(clock) > self.limit)
+        return self.rows(key, seq[at], clock[at], clock[at + 1]) if len(at) else None, (latest,)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         seq, clock = self.state.get()
         if due(clock + self.limit) <= expiredTimerInfo.getExpiryTimeInMs():
-            yield self.rows(key[0], pd.DataFrame({"seq": [seq], "seen": [clock], "back": [None]}).astype("Int64"))
-
-    def rows(self, key: str, found: pd.DataFrame) -> pd.DataFrame:
-        def time(micros: pd.Series) -> pd.Series:
-            return pd.to_datetime(micros, unit="us", utc=True)
+            yield self.rows(key[0], np.array([seq]), np.array([clock]), None)
 
-        return pd.DataFrame({"last_seq": found["seq"], "id": key, "last_seen": time(found["seen"]),
-                             "silent_at": time(found["seen"] + self.limit), "back_at": time(found["back"])})
+    def rows(self, key: str, seq: np.ndarray, seen: np.ndarray, back: np.ndarray | None) -> pd.DataFrame:
+        return pd.DataFrame({"last_seq": seq, "id": key, "last_seen": times(seen), "silent_at": times(seen + self.limit),
+                             "back_at": times(np.full(len(seq), "NaT") if back is None else back)})
 
 
 def silent_sensors(stream: DataFrame, limit_seconds: int = 60, delay: str = "1 second") -> DataFrame:

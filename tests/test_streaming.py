@@ -3,6 +3,7 @@
 import os
 
 import pytest
+import pandas as pd
 from pyspark.sql import functions as F
 
 from streamlens.operators import alerts, running, watermark, windows
@@ -207,3 +208,40 @@ def test_only_a_missing_folder_counts_as_empty(spark, tmp_path):
     (tmp_path / "bad" / "part.parquet").write_text("not a table")  # deliberately corrupted
     with pytest.raises(Exception):
         read_batches(spark, str(tmp_path / "bad"), "a int").count()
+
+
+class Saved:
+    """A sensor's state and timers, kept in memory."""
+
+    value = None
+
+    def getValueState(self, *_):
+        return self
+
+    def get(self):
+        return self.value
+
+    def exists(self):
+        return self.value is not None
+
+    def update(self, value):
+        self.value = value
+
+    def registerTimer(self, _):
+        pass
+
+    deleteTimer = registerTimer
+
+
+QUIET = {
+    "silent_sensors": lambda: keyed.SilentSensors(60_000_000),
+}
+
+
+@pytest.mark.parametrize("name", QUIET)
+def test_sensors_without_alerts_cost_no_table(name):
+    processor = QUIET[name]()
+    processor.init(Saved())
+    rows = pd.DataFrame({"seq": [2, 1, 2], "temperature": [20.0, 21.0, 20.0], "clock": [2_000_000, 1_000_000, 2_000_000]})
+    assert list(processor.handleInputRows(("sensor_1",), iter([rows]), None)) == []
+    assert list(processor.handleInputRows(("sensor_1",), iter([rows.assign(seq=3)]), None)) == []
