@@ -235,6 +235,7 @@ class Saved:
 
 QUIET = {
     "silent_sensors": lambda: keyed.SilentSensors(60_000_000),
+    "sensor_alerts": lambda: keyed.SensorAlerts(10.0, 10_000_000),
 }
 
 
