@@ -2,8 +2,8 @@
 
 import os
 
-import pytest
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.operators import alerts, running, watermark, windows
