@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import alerts, lateness, running, windows
-from streamlens.session import new_work_dir
+from streamlens.session import new_work_dir, stored
 from streamlens.sinks.files import replace_rows
 from streamlens.sources import tables
 from streamlens.sources.replay import landed_stream, replay
@@ -115,14 +115,14 @@ def running_readings_stream(spark: SparkSession, base: str, parts: int) -> DataF
     return spark.read.schema(keyed.COUNTED).parquet(f"{work}/counts")
 
 
-def parity_differences(streamed: DataFrame, readings: DataFrame) -> DataFrame:
-    """Rows by which streamed running counts and jumps differ from their table forms.
+def parity_differences(streamed: DataFrame, counts: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Rows by which streamed running counts and jumps differ from their table forms, ``counts`` and ``jumps``.
 
     ``problem`` says what differs, and ``side`` whether the row is only in the stream or the table.
     """
     pairs = {
-        "count": (streamed.select("seq", "id", "n"), running.keyed_running_count(readings)),
-        "jump": (streamed.where("alert").select("seq", "id", "prev_temperature", "temperature"), alerts.jump_alerts(readings)),
+        "count": (streamed.select("seq", "id", "n"), counts),
+        "jump": (streamed.where("alert").select("seq", "id", "prev_temperature", "temperature"), jumps),
     }
     out = None
     for problem, (left, right) in pairs.items():
@@ -141,8 +141,10 @@ def replay_batch_parity(spark: SparkSession, base: str) -> DataFrame:
     readings, replays, out = tables.readings(spark, base), {"1": 1, "2": 2, "many": 3}, None
     with ThreadPoolExecutor() as pool:  # the replays do not depend on each other
         found = list(pool.map(lambda parts: running_readings_stream(spark, base, parts), replays.values()))
+    # All replays are compared with the same tables, which are worked out once.
+    table_forms = stored(running.keyed_running_count(readings), "counts"), stored(alerts.jump_alerts(readings), "jumps")
     for batches, streamed in zip(replays, found):
-        if wrong := parity_differences(streamed, readings).take(5):
+        if wrong := parity_differences(streamed, *table_forms).take(5):
             raise ValueError(f"replay in {batches} batches differs from the table form: {wrong}")
         part = streamed.select(F.lit(batches).alias("batches"), "seq", "id", "n", "temperature", "prev_temperature", "alert")
         out = part if out is None else out.union(part)

@@ -96,6 +96,23 @@ def test_timers_fire_without_new_input(spark, tmp_path):
     assert rows(fired.union(keyed.open_timers(spark, str(tmp_path / "saved")))) == rows(alerts.timer_ticks(table))
 
 
+def test_parity_works_out_the_table_forms_once(spark, monkeypatch):
+    # Made up: the streams are stood in for by the table form, and the last replay lacks a reading.
+    base, plans = data_dir("odd"), []
+    table = readings(spark, base)
+    whole = running.keyed_running_count(table).join(alerts.jump_alerts(table), ["seq", "id"], "left") \
+        .withColumn("alert", F.col("temperature").isNotNull()).localCheckpoint()
+    monkeypatch.setattr(stream_jobs, "running_readings_stream", lambda spark, base, parts: whole.where(F.col("n") > int(parts == lacking)))
+    compare = stream_jobs.parity_differences
+    monkeypatch.setattr(stream_jobs, "parity_differences", lambda *given: plans.append(compare(*given)) or plans[-1])
+    lacking = 0
+    assert stream_jobs.replay_batch_parity(spark, base).count() == 3 * whole.count()
+    assert len(plans) == 3 and not any("Window" in p._jdf.queryExecution().optimizedPlan().toString() for p in plans)
+    lacking = 3
+    with pytest.raises(ValueError, match="many batches differs"):
+        stream_jobs.replay_batch_parity(spark, base)
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_silences_and_level_changes_do_not_depend_on_batches(spark, parts):
     base = data_dir("odd")
