@@ -112,6 +112,8 @@ def _carry(windowed: DataFrame, o: Ordering, summary: dict[str, Column],
     tails = windowed.select(
         *o.parts, is_last.alias("_is_last"), *[v.alias(k) for k, v in summary.items()]
     ).where("_is_last")
+    if o.keys and o.partitions:  # a key may have a row in every block, so these grow with the table too
+        tails = o.deal(tails, *o.keys)
     return tails.select(*o.parts, *[fn(F.col(k)).alias(k + "_carry") for k, fn in combine.items()])
 
 

@@ -80,6 +80,13 @@ def test_large_tables_take_more_tasks(spark, monkeypatch, name):
     assert rows(found) == rows(OPERATORS[name](src, 1))
 
 
+def test_values_carried_between_blocks_take_more_tasks_too(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 50)
+    src = spark.range(600).selectExpr("id AS seq", "concat('sensor_', id % 3) AS id")
+    plan = running.keyed_running_count(src)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"RepartitionByExpression \[id#\d+\], (\d+)", plan) == ["12"]
+
+
 def test_running_word_count_blocked(spark):
     lines = text_lines(spark, data_dir("odd"))
     whole = rows(words.running_word_count(lines, blocks=1))
