@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 BLOCK = "_blk"
 #: Blocks of larger tables have about this many rows.
 BLOCK_ROWS = 250_000
+#: Blocks for each partition of larger tables if there is no key.
+KEYLESS_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,9 @@ def prepare(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if blocks is None and (rows := df.count()) > BLOCK_ROWS:
         # Spark would merge partitions that are small when compressed, and sort all of their rows at once.
         blocks = partitions = max(-(-rows // BLOCK_ROWS), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        if not keys:
+            # Whole blocks are dealt by hash, several to some tasks and none to others.  Small ones even that out.
+            blocks *= KEYLESS_BLOCKS
     o = Ordering(tuple(keys), tuple(order), partitions)
     df = o.deal(with_blocks(df, block_on or order[0], blocks), *o.parts)
     return (df.dropDuplicates([*o.parts, unique]) if unique else df), o

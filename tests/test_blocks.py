@@ -87,6 +87,18 @@ def test_values_carried_between_blocks_take_more_tasks_too(spark, monkeypatch):
     assert re.findall(r"RepartitionByExpression \[id#\d+\], (\d+)", plan) == ["12"]
 
 
+@pytest.mark.parametrize("name", ["watermarks"])
+def test_tasks_without_a_key_hold_about_equal_shares(spark, monkeypatch, name):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 100)
+    dealt, prepare = [], ordered.prepare
+    monkeypatch.setattr(ordered, "prepare", lambda *a, **k: dealt.append(prepare(*a, **k)) or dealt[-1])
+    src = spark.range(6_000).selectExpr(
+        "id AS seq", "'sensor_1' AS id", "1700000000 + id AS timestamp", "20D AS temperature", "timestamp_seconds(1700000000 + id) AS arrived_at")
+    OPERATORS[name](src, None)
+    sizes = [r["count"] for r in dealt[0][0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000 and max(sizes) < 300
+
+
 def test_running_word_count_blocked(spark):
     lines = text_lines(spark, data_dir("odd"))
     whole = rows(words.running_word_count(lines, blocks=1))
