@@ -87,7 +87,7 @@ def test_values_carried_between_blocks_take_more_tasks_too(spark, monkeypatch):
     assert re.findall(r"RepartitionByExpression \[id#\d+\], (\d+)", plan) == ["12"]
 
 
-@pytest.mark.parametrize("name", ["watermarks", "on_time_window_max", "incomplete_hours", "late_readings"])
+@pytest.mark.parametrize("name", ["watermarks", "on_time_window_max", "incomplete_hours", "late_readings", "delay_report"])
 def test_tasks_without_a_key_hold_about_equal_shares(spark, monkeypatch, name):
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 100)
     dealt, prepare = [], ordered.prepare
