@@ -3,8 +3,8 @@
 Each keeps a small state per sensor in Spark's state store, so a job continues where it
 stopped, and how the input is split into micro-batches changes nothing.  Readings must
 arrive in ``seq`` order; one whose ``seq`` was already seen is a replayed copy and is
-left out.  A task holds the readings that one sensor has in one micro-batch, which the
-source's batch limits keep small (``maxFilesPerTrigger``, ``maxBytesPerTrigger``).
+left out.  A task holds the readings that one sensor, or a group of them, has in one
+micro-batch, which the source's batch limits keep small (``maxFilesPerTrigger``, ``maxBytesPerTrigger``).
 
 Most sensors send few readings in a batch, so what one call costs besides its readings
 decides how long a job takes: steps work on arrays and build a table only for output.
@@ -12,13 +12,14 @@ decides how long a job takes: steps work on arrays and build a table only for ou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.operators.alerts import SMALLEST_POSITIVE_DOUBLE
 from streamlens.operators.readings import has_temperature
@@ -97,18 +98,29 @@ def running_readings(stream: DataFrame, threshold: float = 10.0) -> DataFrame:
 class SensorAlerts(InOrder):
     """Raises an alert for a jump at once, and for a lasting rise when its deadline passes.
 
-    A deadline passes with the sensor's next reading or, by a timer, once other sensors'
+    A deadline passes with the sensor's next reading or, by a timeout, once other sensors'
     readings show that it is over.
+
+    Sensors are followed in groups: one call costs as much as hundreds of readings, and most
+    sensors have fewer in a micro-batch.
     """
 
     STATE = "seq bigint, temperature double, armed_seq bigint, deadline bigint"
+    GROUP_STATE = "sensors array<struct<id: string, seq: bigint, temperature: double, armed_seq: bigint, deadline: bigint>>"
+    #: Readings of one sensor that are turned into Python numbers at a time.
+    PIECE = 100_000
 
     def __init__(self, threshold: float, interval: int):
         self.threshold, self.interval = threshold, interval
 
     def step(self, key, rows, before):
+        found, after = self.alerts(key, rows, before)
+        return self.rows(found) if found else None, after
+
+    def alerts(self, key: str, rows: Mapping[str, np.ndarray], before: tuple | None) -> tuple[list[tuple], tuple]:
+        """Alerts of a sensor's next readings, and its state after them without ``seq``."""
         _, last, armed, deadline = before or (None, None, None, None)
-        timer, found = deadline, []
+        found = []
         for seq, value, clock in zip(rows["seq"].tolist(), rows["temperature"].tolist(), rows["clock"].tolist()):
             if last is not None and abs(value - last) > self.threshold:
                 found.append(("jump", seq, key, clock, last, value))
@@ -121,18 +133,36 @@ class SensorAlerts(InOrder):
             elif deadline is not None and value < floor:
                 deadline = None
             last = value
-        if timer != deadline:
-            if timer is not None:
-                self.handle.deleteTimer(due(timer))
-            if deadline is not None:
-                self.handle.registerTimer(due(deadline))
-        return self.rows(found) if found else None, (last, None if deadline is None else armed, deadline)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        seq, last, armed, deadline = self.state.get()
-        if deadline is not None and due(deadline) <= expiredTimerInfo.getExpiryTimeInMs():
-            self.state.update((seq, last, None, None))
-            yield self.rows([("rising", armed, key[0], deadline, None, None)])
+        return found, (last, None if deadline is None else armed, deadline)
+
+    def follow(self, _, frames: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
+        """Alerts of a group of sensors in one micro-batch, for ``applyInPandasWithState``."""
+        sensors = {key: tuple(state) for key, *state in group.get[0]} if group.exists else {}
+        alerts = []
+        if not group.hasTimedOut:
+            for key, rows in by_sensor(frames):
+                before = sensors.get(key)
+                start = 0 if before is None else np.searchsorted(rows["seq"], before[0], "right")
+                for at in range(start, len(rows["seq"]), self.PIECE):
+                    piece = {name: values[at:at + self.PIECE] for name, values in rows.items()}
+                    found, after = self.alerts(key, piece, sensors.get(key))
+                    sensors[key] = (int(piece["seq"][-1]), *after)
+                    alerts += found
+                    if len(alerts) >= self.PIECE:
+                        yield self.rows(alerts)
+                        alerts = []
+        now, waiting = group.getCurrentWatermarkMs(), []
+        for key, (seq, last, armed, deadline) in sensors.items():
+            if deadline is not None and due(deadline) < now:
+                alerts.append(("rising", armed, key, deadline, None, None))
+                sensors[key] = (seq, last, None, None)
+            elif deadline is not None:
+                waiting.append(due(deadline))
+        group.update(([(key, *state) for key, state in sensors.items()],))
+        if waiting:  # every call clears the timeout
+            group.setTimeoutTimestamp(max(min(waiting), 1))
+        if alerts:
+            yield self.rows(alerts)
 
     @staticmethod
     def rows(found: list[tuple]) -> pd.DataFrame:
@@ -141,6 +171,19 @@ class SensorAlerts(InOrder):
                              "prev_temperature": np.array(last, float), "temperature": np.array(value, float)})
 
 
+def by_sensor(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, dict[str, np.ndarray]]]:
+    """The columns of each sensor's readings, in ``seq`` order and without copies."""
+    rows = pd.concat([frame[["id", "seq", "temperature", "clock"]] for frame in frames])
+    number, ids = pd.factorize(rows["id"])
+    order = np.lexsort((rows["seq"], number))
+    number, columns = number[order], {name: rows[name].to_numpy()[order] for name in ("seq", "temperature", "clock")}
+    new = np.append(True, (np.diff(number) != 0) | (np.diff(columns["seq"]) != 0))
+    number, columns = number[new], {name: values[new] for name, values in columns.items()}
+    edges = np.searchsorted(number, np.arange(len(ids) + 1))
+    for key, start, end in zip(ids, edges, edges[1:]):
+        yield key, {name: values[start:end] for name, values in columns.items()}
+
+
 def times(micros: np.ndarray) -> pd.DatetimeIndex:
     """Microseconds since 1970 as UTC timestamps."""
     return pd.DatetimeIndex(micros.astype("datetime64[us]"), tz="UTC")
@@ -151,16 +194,20 @@ def due(micros: int) -> int:
     return micros // 1000 + 1
 
 
-def sensor_alerts(stream: DataFrame, threshold: float = 10.0, interval_seconds: int = 10, delay: str = "1 second") -> DataFrame:
+def sensor_alerts(stream: DataFrame, threshold: float = 10.0, interval_seconds: int = 10, delay: str = "1 second",
+                  groups: int = 1000) -> DataFrame:
     """Temperature jumps and lasting rises of all sensors, on the arrival clock.
 
     ``delay`` is how long a deadline waits for readings that arrived at the same moment.
+    Sensors are followed in so many ``groups``, a number that a job keeps when it goes on.
     """
-    ship_package(prepare_session(stream.sparkSession))  # state processors need the RocksDB store
+    ship_package(prepare_session(stream.sparkSession))
     readings = stream.withWatermark("arrived_at", delay).where(has_temperature())
-    return readings.select("seq", "id", "temperature", "arrived_at", F.unix_micros("arrived_at").alias("clock")) \
-                   .groupBy("id").transformWithStateInPandas(
-                       SensorAlerts(threshold, interval_seconds * 1_000_000), ALERTS, "Append", "EventTime")
+    group = F.pmod(F.hash("id"), F.lit(groups)).alias("group")
+    return readings.select(group, "seq", "id", "temperature", "arrived_at", F.unix_micros("arrived_at").alias("clock")) \
+                   .groupBy("group").applyInPandasWithState(
+                       SensorAlerts(threshold, interval_seconds * 1_000_000).follow, ALERTS, SensorAlerts.GROUP_STATE,
+                       "Append", GroupStateTimeout.EventTimeTimeout)
 
 
 class SilentSensors(InOrder):
@@ -266,11 +313,10 @@ def open_deadlines(spark: SparkSession, checkpoint: str) -> DataFrame:
 
     At the end of the input they are due; if the job goes on, it raises or drops them itself.
     """
-    state = spark.read.format("statestore").option("stateVarName", "state").load(checkpoint)
-    return state.where("value.deadline is not null").select(
-        F.lit("rising").alias("kind"), F.col("value.armed_seq").alias("seq"), F.col("key.id").alias("id"),
-        F.timestamp_micros("value.deadline").alias("alert_at"), F.lit(None).cast("double").alias("prev_temperature"),
-        F.lit(None).cast("double").alias("temperature"))
+    state = spark.read.format("statestore").load(checkpoint).select(F.inline("value.groupState.sensors"))
+    return state.where("deadline is not null").select(
+        F.lit("rising").alias("kind"), F.col("armed_seq").alias("seq"), "id", F.timestamp_micros("deadline").alias("alert_at"),
+        F.lit(None).cast("double").alias("prev_temperature"), F.lit(None).cast("double").alias("temperature"))
 
 
 def silences(spark: SparkSession, alerts: str, checkpoint: str, limit_seconds: int = 60) -> DataFrame:

@@ -53,6 +53,25 @@ def test_windows_in_parts_equal_table_forms(spark, tmp_path):
     assert close(jobs.read_event_time_windows(spark, str(tmp_path)), watermark.on_time_window_max(table))
 
 
+
+def test_alerts_take_one_call_for_many_sensors(spark, tmp_path, monkeypatch):
+    # Made-up readings: 40 sensors jump once, with the second half of the readings, and rise for good.
+    table = spark.range(80).selectExpr("id AS seq", "'s' || id % 40 AS id", "id AS timestamp", "20D + 15 * (id DIV 40) AS temperature",
+                                       "timestamp_seconds(1000000000 + 5 * (id DIV 40)) AS arrived_at")
+    calls, follow = spark.sparkContext.accumulator(0), keyed.SensorAlerts.follow
+
+    def counted(self, *given):
+        calls.add(1)
+        yield from follow(self, *given)
+
+    monkeypatch.setattr(keyed.SensorAlerts, "follow", counted)
+    stream_in_parts(spark, table, READINGS, tmp_path, "seq", 2, lambda s, work, saved: keyed.append_to(
+        keyed.sensor_alerts(s, groups=2), work + "/alerts", saved, "grouped_alerts"))
+    got = spark.read.parquet(str(tmp_path / "alerts")).union(keyed.open_deadlines(spark, str(tmp_path / "saved")))
+    assert rows(got.groupBy("kind").agg(F.count("*"), F.min("seq"), F.countDistinct("id"))) == [("jump", 40, 40, 40), ("rising", 40, 0, 40)]
+    assert 0 < calls.value <= 8
+
+
 def test_hourly_statistics_with_a_long_delay_lack_nothing(spark, tmp_path):
     table = readings(spark, data_dir("sf0.001"))
     stream_in_parts(spark, table, READINGS, tmp_path, "seq", 2, lambda s, work, saved: jobs.event_time_windows(
